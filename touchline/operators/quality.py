@@ -80,23 +80,7 @@ class RuleSet:
     # --- evaluation -------------------------------------------------------
 
     def wide_row(self) -> DataFrame:
-        longs = []
-        for alias, (df, metrics) in self.frames.items():
-            names = list(metrics)
-            one = df.agg(*[F.coalesce(metrics[n].cast("bigint"), F.lit(0)).alias(n) for n in names])
-            longs.append(
-                one.select(
-                    F.inline(
-                        F.array(*[F.struct(F.lit(f"{alias}__{n}").alias("metric"), F.col(n).alias("value"))
-                                  for n in names])
-                    )
-                )
-            )
-        stacked = longs[0]
-        for part in longs[1:]:
-            stacked = stacked.unionByName(part)
-        keys = [f"{a}__{n}" for a, (_, ms) in self.frames.items() for n in ms]
-        return stacked.agg(*[F.max(F.when(F.col("metric") == k, F.col("value"))).alias(k) for k in keys])
+        return metrics_row(self.frames)
 
     def evaluate(self, at: dt.datetime | None = None) -> DataFrame:
         """One outcome row per rule, stamped with the run time ``at``."""
@@ -112,6 +96,26 @@ class RuleSet:
         return self.wide_row().select(F.inline(F.array(*outcomes)))
 
 
+def metrics_row(frames: dict[str, tuple[DataFrame, dict[str, Column]]]) -> DataFrame:
+    """One row holding every metric of every frame, named ``alias__metric``.
+
+    Each frame is aggregated once; the one-row results are stacked as
+    (metric, value) pairs and folded with a single global aggregate, so no
+    cross join is needed. NULL aggregates (sums over empty input) become 0.
+    """
+    longs = []
+    for alias, (df, metrics) in frames.items():
+        names = list(metrics)
+        one = df.agg(*[F.coalesce(metrics[n].cast("bigint"), F.lit(0)).alias(n) for n in names])
+        pairs = [F.struct(F.lit(f"{alias}__{n}").alias("metric"), F.col(n).alias("value")) for n in names]
+        longs.append(one.select(F.inline(F.array(*pairs))))
+    stacked = longs[0]
+    for part in longs[1:]:
+        stacked = stacked.unionByName(part)
+    keys = [f"{a}__{n}" for a, (_, ms) in frames.items() for n in ms]
+    return stacked.agg(*[F.max(F.when(F.col("metric") == k, F.col("value"))).alias(k) for k in keys])
+
+
 def run_time() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.tables import Lakehouse
+from touchline.plans import profiling as P
 from touchline.plans import reports as R
 from touchline.plans.layers import Layers
+from touchline.schemas import ACCEPTED, QUARANTINE
 from touchline.plans.silver import parsed_matches
 
 
@@ -150,3 +153,17 @@ def group_strength_2026(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def confederation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.confederation_summary(Layers(spark, source_dir).participants)
+
+
+def profile_raw_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return P.profile_raw_results(layers.bronze.results, layers.name_map)
+
+
+def quarantine_bad_results(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    """Split raw results: failing rows (with reasons) to a quarantine table, the rest to an accepted table."""
+    lh = lakehouse or Lakehouse.for_run(spark, "quarantine")
+    tagged = P.tag_reasons(Layers(spark, source_dir).bronze.results)
+    lh.merge_sync(QUARANTINE, P.quarantined(tagged))
+    lh.merge_sync(ACCEPTED, P.accepted(tagged))
+    return lh.read(QUARANTINE)

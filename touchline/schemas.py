@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 _TYPES = {
     "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
     "boolean": T.BooleanType(), "date": T.DateType(), "timestamp": T.TimestampType(),
+    "array<string>": T.ArrayType(T.StringType()),
 }
 
 
@@ -186,6 +187,14 @@ TEAM_EDITIONS = spec(
 )
 GOLD_DQ = spec("gold", "_dq_results", ("table_name", "rule"), "Latest outcome of each Gold rule.", DQ_COLUMNS)
 
+_RAW_TEXT = [(c, "string", f"Raw {c} text as delivered.") for c in (
+    "date", "home_team", "away_team", "home_score", "away_score", "tournament", "city", "country", "neutral")]
+QUARANTINE = spec(
+    "bronze", "results_quarantine", (), "Raw results rows failing validation, with every reason.",
+    _RAW_TEXT + [("reasons", "array<string>", "Sorted reason codes.")],
+)
+ACCEPTED = spec("bronze", "results_accepted", (), "Raw results rows passing every validation check.", _RAW_TEXT)
+
 SILVER_TABLES = (NAME_MAP, SILVER_MATCHES, SILVER_GOALS, SILVER_ROSTER)
 GOLD_TABLES = (MATCH_FACT, WORLD_CUP_FACT, TEAM_STATS, PARTICIPANTS, TEAM_EDITIONS)
 ALL_SPECS = SILVER_TABLES + (SILVER_DQ,) + GOLD_TABLES + (GOLD_DQ,)
