@@ -167,3 +167,15 @@ def quarantine_bad_results(spark: SparkSession, source_dir: str, lakehouse: Lake
     lh.merge_sync(QUARANTINE, P.quarantined(tagged))
     lh.merge_sync(ACCEPTED, P.accepted(tagged))
     return lh.read(QUARANTINE)
+
+
+def longest_unbeaten_streak(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.longest_unbeaten_streak(Layers(spark, source_dir).silver_matches)
+
+
+def current_streak(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.team_current_streak(Layers(spark, source_dir).silver_matches)
+
+
+def rolling_form(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.rolling_form(Layers(spark, source_dir).silver_matches)

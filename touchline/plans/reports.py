@@ -24,6 +24,7 @@ from touchline.functions.expressions import (
 )
 from touchline.operators.names import apply_name_map
 from touchline.operators.ranking import competition_rank
+from touchline.operators.sequences import current_streak, longest_runs, rolling_rate
 from touchline.operators.stats import outcome_counts, played, played_side_rows, score_totals, side_rows
 from touchline.plans.gold import GOLD_CTES as _CTES
 
@@ -727,3 +728,52 @@ SELECT confederation, count(*) AS teams, count_if(is_host) AS hosts, count_if(ha
        avg(fifa_ranking) AS mean_ranking, CAST(sum(coalesce(wc_wins, 0)) AS BIGINT) AS wc_wins,
        arg_min(team, (fifa_ranking, team)) AS best_team
 FROM participants GROUP BY confederation"""
+
+
+# --- sequences --------------------------------------------------------------
+
+def longest_unbeaten_streak(matches: DataFrame) -> DataFrame:
+    return longest_runs(played_side_rows(matches, ["match_id", "date"]))
+
+
+def team_current_streak(matches: DataFrame) -> DataFrame:
+    return current_streak(played_side_rows(matches, ["match_id", "date"]))
+
+
+def rolling_form(matches: DataFrame, window: int = 10) -> DataFrame:
+    return rolling_rate(played_side_rows(matches, ["match_id", "date"]), window)
+
+
+_SEQ = _W + """,
+seq AS (
+  SELECT team, match_id, date, side, result,
+         row_number() OVER (PARTITION BY team ORDER BY date, match_id, side_order) AS pos
+  FROM side_rows
+)"""
+
+ROLLING_FORM_SQL = _SEQ + """
+SELECT team, match_id, date, side, result,
+       count_if(result = 'W') OVER w / count(*) OVER w AS form10
+FROM seq WINDOW w AS (PARTITION BY team ORDER BY pos ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"""
+
+LONGEST_UNBEATEN_STREAK_SQL = _SEQ + """,
+u AS (SELECT team, pos, date, pos - row_number() OVER (PARTITION BY team ORDER BY pos) AS k
+      FROM seq WHERE result IN ('W', 'D')),
+ur AS (SELECT team, k, count(*) AS len, min(pos) AS p0, arg_min(date, pos) AS d0, arg_max(date, pos) AS d1
+       FROM u GROUP BY team, k),
+ub AS (SELECT team, arg_min((len, d0, d1), (-len, p0)) AS best FROM ur GROUP BY team),
+w AS (SELECT team, pos, pos - row_number() OVER (PARTITION BY team ORDER BY pos) AS k FROM seq WHERE result = 'W'),
+wb AS (SELECT team, max(len) AS longest_winning FROM (SELECT team, k, count(*) AS len FROM w GROUP BY team, k)
+       GROUP BY team)
+SELECT t.team, CAST(coalesce(ub.best[1], 0) AS BIGINT) AS longest_unbeaten, ub.best[2] AS unbeaten_start,
+       ub.best[3] AS unbeaten_end, CAST(coalesce(wb.longest_winning, 0) AS BIGINT) AS longest_winning
+FROM (SELECT DISTINCT team FROM seq) t LEFT JOIN ub ON t.team = ub.team LEFT JOIN wb ON t.team = wb.team"""
+
+CURRENT_STREAK_SQL = _SEQ + """,
+isl AS (SELECT team, result, pos, date,
+               pos - row_number() OVER (PARTITION BY team, result ORDER BY pos) AS k FROM seq),
+runs AS (SELECT team, result, k, count(*) AS len, min(date) AS since, max(pos) AS last_pos,
+                arg_max(date, pos) AS last_date FROM isl GROUP BY team, result, k)
+SELECT team, arg_max(result, last_pos) AS streak_result, CAST(arg_max(len, last_pos) AS BIGINT) AS streak_length,
+       arg_max(since, last_pos) AS since_date, arg_max(last_date, last_pos) AS last_date
+FROM runs GROUP BY team"""
