@@ -179,3 +179,23 @@ def current_streak(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rolling_form(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.rolling_form(Layers(spark, source_dir).silver_matches)
+
+
+def approx_distinct_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.approx_distinct_scorers(Layers(spark, source_dir).silver_goals)
+
+
+def approx_goal_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.approx_goal_quantiles(Layers(spark, source_dir).silver_matches)
+
+
+def frequent_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.frequent_scorers(Layers(spark, source_dir).silver_goals)
+
+
+def stratified_match_sample(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    return R.stratified_match_sample(Layers(spark, source_dir).silver_matches, seed)
+
+
+def scorer_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.scorer_name_variants(Layers(spark, source_dir).silver_goals)

@@ -24,7 +24,9 @@ from touchline.functions.expressions import (
 )
 from touchline.operators.names import apply_name_map
 from touchline.operators.ranking import competition_rank
+from touchline.functions.text import fold_name
 from touchline.operators.sequences import current_streak, longest_runs, rolling_rate
+from touchline.operators.sketches import approx_distinct, approx_quantiles, bernoulli_sample, heavy_hitters
 from touchline.operators.stats import outcome_counts, played, played_side_rows, score_totals, side_rows
 from touchline.plans.gold import GOLD_CTES as _CTES
 
@@ -777,3 +779,40 @@ runs AS (SELECT team, result, k, count(*) AS len, min(date) AS since, max(pos) A
 SELECT team, arg_max(result, last_pos) AS streak_result, CAST(arg_max(len, last_pos) AS BIGINT) AS streak_length,
        arg_max(since, last_pos) AS since_date, arg_max(last_date, last_pos) AS last_date
 FROM runs GROUP BY team"""
+
+
+# --- approximate answers and samples ---------------------------------------
+
+def approx_distinct_scorers(goals: DataFrame, rsd: float = 0.01) -> DataFrame:
+    return approx_distinct(_scored(goals), ["team"], "scorer", "scorers", rsd)
+
+
+def approx_goal_quantiles(matches: DataFrame) -> DataFrame:
+    m = matches.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull()).select(
+        "decade", (F.col("home_score") + F.col("away_score")).alias("total")
+    )
+    return approx_quantiles(m, ["decade"], "total", [0.5, 0.9, 0.99], ["q50", "q90", "q99"])
+
+
+def frequent_scorers(goals: DataFrame, share: float = 0.0005) -> DataFrame:
+    return heavy_hitters(_scored(goals), ["scorer", "team"], share)
+
+
+def stratified_match_sample(matches: DataFrame, seed: int = 42, fraction: float = 0.01) -> DataFrame:
+    """Each played row kept independently with probability ``fraction``; in every decade
+    the kept count concentrates around fraction * n."""
+    return bernoulli_sample(played(matches), fraction, seed).select(*matches.columns)
+
+
+def scorer_name_variants(goals: DataFrame) -> DataFrame:
+    """Scorer spellings that fold to the same name (case, accents, spacing).
+
+    A group holds the spellings of one folded name, so collecting it is bounded.
+    """
+    g = goals.where(F.col("scorer").isNotNull()).withColumn("folded", fold_name(F.col("scorer")))
+    return (
+        g.groupBy("folded")
+        .agg(F.count_distinct("scorer").alias("spellings"), F.sort_array(F.collect_set("scorer")).alias("variants"),
+             F.count(F.lit(1)).alias("goals"))
+        .where(F.col("spellings") >= 2)
+    )
