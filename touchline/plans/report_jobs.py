@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.tables import Lakehouse
+from touchline.plans import networks as N
 from touchline.plans import profiling as P
 from touchline.plans import reports as R
 from touchline.plans.layers import Layers
@@ -199,3 +200,31 @@ def stratified_match_sample(spark: SparkSession, source_dir: str, seed: int = 42
 
 def scorer_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.scorer_name_variants(Layers(spark, source_dir).silver_goals)
+
+
+def opponent_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.opponent_components(Layers(spark, source_dir).silver_matches)
+
+
+def rename_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.rename_chains(Layers(spark, source_dir).bronze.former_names)
+
+
+def team_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.team_pagerank(spark, Layers(spark, source_dir).silver_matches)
+
+
+def massey_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.massey_ratings(spark, Layers(spark, source_dir).silver_matches)
+
+
+def elo_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.elo_ratings(spark, Layers(spark, source_dir).silver_matches)
+
+
+def goal_rate_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.goal_rate_model(spark, Layers(spark, source_dir).silver_matches)
+
+
+def outcome_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.outcome_model(spark, Layers(spark, source_dir).silver_matches)
