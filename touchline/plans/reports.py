@@ -816,3 +816,10 @@ def scorer_name_variants(goals: DataFrame) -> DataFrame:
              F.count(F.lit(1)).alias("goals"))
         .where(F.col("spellings") >= 2)
     )
+
+STANDINGS_SQL = _W + """
+SELECT team, matches_played, wins, draws, losses, goals_for, goals_against FROM team_stats"""
+
+DAILY_GOAL_COUNTS_SQL = _W + """
+SELECT date, count(*) AS goals, count_if(penalty) AS penalties, count_if(own_goal) AS own_goals
+FROM silver_goals GROUP BY date"""
