@@ -4,6 +4,7 @@ needs from the raw tables in ``source_dir`` and returns the report."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators.tables import Lakehouse
 from touchline.plans import networks as N
@@ -228,3 +229,12 @@ def goal_rate_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def outcome_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.outcome_model(spark, Layers(spark, source_dir).silver_matches)
+
+
+def resolve_score_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrival order is the raw file and row position of each report."""
+    layers = Layers(spark, source_dir)
+    raw = layers.bronze.results.select(
+        "*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")
+    )
+    return R.resolve_score_corrections(raw, layers.name_map)

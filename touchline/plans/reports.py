@@ -29,6 +29,7 @@ from touchline.operators.sequences import current_streak, longest_runs, rolling_
 from touchline.operators.sketches import approx_distinct, approx_quantiles, bernoulli_sample, heavy_hitters
 from touchline.operators.stats import outcome_counts, played, played_side_rows, score_totals, side_rows
 from touchline.plans.gold import GOLD_CTES as _CTES
+from touchline.plans.silver import keep_from_year, type_match_rows
 
 
 def _scored(goals: DataFrame) -> DataFrame:
@@ -823,3 +824,30 @@ SELECT team, matches_played, wins, draws, losses, goals_for, goals_against FROM
 DAILY_GOAL_COUNTS_SQL = _W + """
 SELECT date, count(*) AS goals, count_if(penalty) AS penalties, count_if(own_goal) AS own_goals
 FROM silver_goals GROUP BY date"""
+
+
+# --- corrections ------------------------------------------------------------
+
+def resolve_score_corrections(results_with_position: DataFrame, name_map: DataFrame) -> DataFrame:
+    """Parsed matches where a match reported again with another score keeps only its latest report.
+
+    A match is (date, home_team, away_team) after name repair and parsing;
+    arrival order is (file, row position) of the raw report. The latest
+    arriving score version per match is found with one aggregation of a
+    struct maximum (no per-match sort), then joined back. ``versions``
+    counts the distinct score pairs reported for the match.
+    """
+    keys = ["date", "home_team", "away_team"]
+    raw = results_with_position
+    mapped = apply_name_map(raw, name_map, ["home_team", "away_team"])
+    parsed = type_match_rows(keep_from_year(mapped), ("__file", "__row")).withColumn(
+        "__pos", F.struct(F.col("__file"), F.col("__row")))
+    latest = parsed.groupBy(*keys).agg(
+        F.max(F.struct("__pos", "home_score", "away_score")).alias("__last"),
+        F.count_distinct(F.struct("home_score", "away_score")).alias("versions"),
+    )
+    j = parsed.join(latest, keys)
+    keep = F.col("home_score").eqNullSafe(F.col("__last.home_score")) & F.col("away_score").eqNullSafe(
+        F.col("__last.away_score"))
+    return j.where(keep).select(*keys, "home_score", "away_score", "tournament_clean", "city", "country", "neutral",
+                                "versions").distinct()
