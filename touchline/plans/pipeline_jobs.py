@@ -52,13 +52,15 @@ def silver_roster(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | N
 
 
 def _gold(spark, source_dir, name, lakehouse, spec: S.TableSpec) -> DataFrame:
+    """Build one Gold table and only the tables it reads."""
     wh = _warehouse(spark, source_dir, name, lakehouse)
-    wh.build_silver()
+    wh.build_name_map()
+    wh.build_silver_matches()
     builders = {
         S.MATCH_FACT.name: [wh.build_match_fact],
         S.WORLD_CUP_FACT.name: [wh.build_world_cup_fact],
         S.TEAM_STATS.name: [wh.build_team_stats],
-        S.PARTICIPANTS.name: [wh.build_team_stats, wh.build_participants],
+        S.PARTICIPANTS.name: [wh.build_silver_roster, wh.build_team_stats, wh.build_participants],
         S.TEAM_EDITIONS.name: [wh.build_world_cup_fact, wh.build_team_editions],
     }
     for step in builders[spec.name]:
