@@ -851,3 +851,38 @@ def resolve_score_corrections(results_with_position: DataFrame, name_map: DataFr
         F.col("__last.away_score"))
     return j.where(keep).select(*keys, "home_score", "away_score", "tournament_clean", "city", "country", "neutral",
                                 "versions").distinct()
+
+FIRST_SHOOTER_ADVANTAGE_SQL = _W + """,
+fs AS (
+  SELECT s.date, coalesce(mh.canonical_name, trim(s.home_team, ' ')) AS home,
+         coalesce(ma.canonical_name, trim(s.away_team, ' ')) AS away,
+         coalesce(mw.canonical_name, trim(s.winner, ' ')) AS winner,
+         coalesce(mf.canonical_name, trim(s.first_shooter, ' ')) AS first_shooter
+  FROM shootouts s
+  LEFT JOIN name_map mh ON trim(s.home_team, ' ') = mh.raw_name
+  LEFT JOIN name_map ma ON trim(s.away_team, ' ') = ma.raw_name
+  LEFT JOIN name_map mw ON trim(s.winner, ' ') = mw.raw_name
+  LEFT JOIN name_map mf ON trim(s.first_shooter, ' ') = mf.raw_name
+)
+SELECT CAST(floor(year(date) / 10) * 10 AS INTEGER) AS decade, count(*) AS shootouts,
+       count_if(coalesce(winner = first_shooter, false)) AS first_won,
+       count_if(coalesce(winner = first_shooter, false)) / count(*) AS first_win_rate
+FROM fs WHERE first_shooter = home OR first_shooter = away GROUP BY 1"""
+
+ORPHAN_SHOOTOUTS_SQL = _W + """,
+so AS (
+  SELECT date, home_team, away_team, winner, count(*) AS raw_rows FROM s_canon
+  WHERE date >= DATE '1930-01-01' GROUP BY date, home_team, away_team, winner
+)
+SELECT * FROM so WHERE NOT EXISTS (
+  SELECT 1 FROM kept k WHERE k.date = so.date AND k.home_team = so.home_team AND k.away_team = so.away_team)"""
+
+VALIDATE_FORMER_NAMES_SQL = """
+WITH f AS (SELECT DISTINCT * FROM former_names)
+SELECT 'null_bound' AS issue, former, current, start_date, end_date, CAST(NULL AS VARCHAR) AS other_current
+FROM f WHERE start_date IS NULL OR end_date IS NULL
+UNION ALL SELECT 'inverted', former, current, start_date, end_date, NULL FROM f WHERE start_date > end_date
+UNION ALL SELECT 'overlap', a.former, a.current, a.start_date, a.end_date, b.current
+FROM f a JOIN f b ON a.former = b.former AND (a.current, a.start_date, a.end_date) < (b.current, b.start_date, b.end_date)
+ AND a.start_date <= b.end_date AND b.start_date <= a.end_date
+UNION ALL SELECT 'self', former, current, start_date, end_date, NULL FROM f WHERE former = current"""
