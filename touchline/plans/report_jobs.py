@@ -238,3 +238,8 @@ def resolve_score_corrections(spark: SparkSession, source_dir: str) -> DataFrame
         "*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")
     )
     return R.resolve_score_corrections(raw, layers.name_map)
+
+
+def resolve_roster_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return R.resolve_roster_names(layers.roster, layers.team_stats)

@@ -886,3 +886,54 @@ UNION ALL SELECT 'overlap', a.former, a.current, a.start_date, a.end_date, b.cur
 FROM f a JOIN f b ON a.former = b.former AND (a.current, a.start_date, a.end_date) < (b.current, b.start_date, b.end_date)
  AND a.start_date <= b.end_date AND b.start_date <= a.end_date
 UNION ALL SELECT 'self', former, current, start_date, end_date, NULL FROM f WHERE former = current"""
+
+
+# --- roster name resolution -------------------------------------------------
+
+def resolve_roster_names(roster: DataFrame, stats: DataFrame) -> DataFrame:
+    """Best history team for each roster spelling that has no exact match.
+
+    Both sides are folded (case, accents, spacing) and split into words.
+    Candidates are history teams sharing at least one folded word, or the
+    same folded name, found with equi-joins on the word (no pairing of every
+    roster team with every history team). Each candidate is scored by word
+    overlap (Jaccard) and, to break ties, by edit distance of the folded
+    names; the best candidate wins. A second equi-join on the folded name
+    without spaces catches spacing variants. ``method`` is 'folded' when the
+    folded names agree apart from spaces, 'words' otherwise, and 'none'
+    without any candidate.
+    """
+    history = stats.select(F.col("team").alias("cand")).distinct()
+    unmatched = roster.select("team").distinct().join(history, F.col("team") == F.col("cand"), "left_anti")
+
+    def words(df: DataFrame, col: str, prefix: str) -> DataFrame:
+        folded = fold_name(F.col(col))
+        return df.select(col, folded.alias(f"{prefix}_folded"),
+                         F.array_distinct(F.split(folded, " ")).alias(f"{prefix}_words"))
+
+    r = words(unmatched, "team", "r")
+    h = words(history, "cand", "h")
+    r_tok = r.select("team", F.explode("r_words").alias("w"))
+    h_tok = h.select("cand", F.explode("h_words").alias("w"))
+    by_word = r_tok.join(h_tok, "w").select("team", "cand")
+    by_compact = r.select("team", F.regexp_replace("r_folded", " ", "").alias("k")).join(
+        h.select("cand", F.regexp_replace("h_folded", " ", "").alias("k")), "k")
+    pairs = by_word.unionByName(by_compact.select("team", "cand")).distinct()
+    scored = pairs.join(r, "team").join(h, "cand").select(
+        "team", "cand",
+        (F.size(F.array_intersect("r_words", "h_words")) / F.size(F.array_union("r_words", "h_words")))
+        .alias("jaccard"),
+        F.levenshtein("r_folded", "h_folded").alias("edits"),
+        (F.regexp_replace("r_folded", " ", "") == F.regexp_replace("h_folded", " ", "")).alias("same_folded"),
+    )
+    best = scored.groupBy("team").agg(
+        F.max(F.struct(F.col("same_folded"), F.col("jaccard"), (-F.col("edits")).alias("neg_edits"),
+                       F.col("cand"))).alias("b")
+    )
+    return unmatched.select("team").join(best, "team", "left").select(
+        "team",
+        F.col("b.cand").alias("resolved_team"),
+        F.when(F.col("b.same_folded"), "folded").when(F.col("b").isNotNull(), "words").otherwise("none")
+        .alias("method"),
+        F.col("b.jaccard").cast("double").alias("score"),
+    )
