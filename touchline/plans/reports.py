@@ -795,8 +795,8 @@ def approx_goal_quantiles(matches: DataFrame) -> DataFrame:
     return approx_quantiles(m, ["decade"], "total", [0.5, 0.9, 0.99], ["q50", "q90", "q99"])
 
 
-def frequent_scorers(goals: DataFrame, share: float = 0.0005) -> DataFrame:
-    return heavy_hitters(_scored(goals), ["scorer", "team"], share)
+def frequent_scorers(goals: DataFrame, share: float = 0.0005, error: float = 0.0001) -> DataFrame:
+    return heavy_hitters(_scored(goals), ["scorer", "team"], share, error)
 
 
 def stratified_match_sample(matches: DataFrame, seed: int = 42, fraction: float = 0.01) -> DataFrame:
