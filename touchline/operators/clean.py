@@ -1,0 +1,98 @@
+"""DataFrame-level cleaning operators.
+
+Each takes a DataFrame and column names and returns a DataFrame; they are
+compositions of the column builders in :mod:`touchline.functions.expressions`
+and stay entirely inside Spark's built-in expressions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from touchline.functions.expressions import (
+    DATE_FORMATS,
+    decade_of,
+    is_upper_spelling,
+    lenient_int,
+    on_or_after,
+    outcome,
+    parse_boolean,
+    parse_date,
+    strict_int,
+    surrogate_key,
+    trimmed,
+)
+
+
+def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select the mapped columns under their new names (reserved words such as ``group`` included)."""
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+
+
+def trim_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Strip leading and trailing ASCII spaces."""
+    return df.withColumns({c: trimmed(c) for c in cols})
+
+
+def parse_dates(df: DataFrame, col: str, formats: tuple[str, ...] = DATE_FORMATS, out: str | None = None) -> DataFrame:
+    """First format that parses to a real date wins; otherwise NULL."""
+    return df.withColumn(out or col, parse_date(col, formats))
+
+
+def lenient_cast(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Integer text to INT; anything else (``NA``, ``2.0``) becomes NULL and the row stays."""
+    return df.withColumns({c: lenient_int(c) for c in cols})
+
+
+def strict_cast(df: DataFrame, cols: list[str]) -> DataFrame:
+    """To INT, failing the job when a value does not fit."""
+    return df.withColumns({c: strict_int(c, c) for c in cols})
+
+
+def parse_booleans(df: DataFrame, cols: list[str]) -> DataFrame:
+    """TRUE/FALSE in any case or padding; anything else NULL."""
+    return df.withColumns({c: parse_boolean(c) for c in cols})
+
+
+def filter_min_year(df: DataFrame, date_col: str, year: int) -> DataFrame:
+    """Rows dated ``year``-01-01 or later (a date comparison, so it reaches the Parquet reader)."""
+    return df.where(on_or_after(date_col, year))
+
+
+def filter_flag(df: DataFrame, flag: str) -> DataFrame:
+    """Rows whose flag is true (false and NULL left out)."""
+    return df.where(F.col(flag))
+
+
+def flag_equals(df: DataFrame, col: str, value: str, out: str) -> DataFrame:
+    """Exact equality flag; NULL stays NULL."""
+    return df.withColumn(out, F.col(col) == F.lit(value))
+
+
+def flag_uppercase(df: DataFrame, col: str, out: str) -> DataFrame:
+    """1 when the value equals its upper case and holds two adjacent capitals A-Z, else 0."""
+    return df.withColumn(out, F.coalesce(is_upper_spelling(col), F.lit(False)).cast("int"))
+
+
+def derive_outcome(df: DataFrame, left: str, right: str, out_left: str, out_right: str) -> DataFrame:
+    """W/D/L for each side; NULL when either score is NULL."""
+    return df.withColumn(out_left, outcome(left, right)).withColumn(out_right, outcome(right, left))
+
+
+def calendar_buckets(df: DataFrame, date_col: str) -> DataFrame:
+    """Adds ``year`` and ``decade`` (both INT)."""
+    return df.withColumn("year", F.year(date_col)).withColumn("decade", decade_of(F.year(date_col)))
+
+
+def with_surrogate_key(df: DataFrame, cols: list[str], out: str, null_tokens: dict[str, str] | None = None) -> DataFrame:
+    """SHA-256 of the '|'-joined text of ``cols``; NULL parts skipped unless given a token."""
+    tokens = null_tokens or {}
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit(tokens[c])) if c in tokens else F.col(c).cast("string")
+             for c in cols]
+    return df.withColumn(out, surrogate_key(*parts))
+
+
+def dedupe_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Distinct over the listed columns (all by default); NULLs compare equal."""
+    return (df.select(*cols) if cols else df).distinct()
