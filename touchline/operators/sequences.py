@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import DRAW, WIN
+from touchline.session import checkpoint_root
 
 ORDER = ["match_id", "side_order"]
 
@@ -59,30 +60,36 @@ def _weights(results: dict[str, Column]) -> dict[str, Column]:
 
 
 def longest_runs(sides: DataFrame) -> DataFrame:
-    """Longest unbeaten run (W or D) with its dates (earliest on ties), and longest winning run."""
+    """Longest unbeaten run (W or D) with its dates (earliest on ties), and longest winning run.
+
+    One pass over the blocks: each block emits its island key for every run
+    kind it belongs to (plus one marker row so teams without runs still
+    appear), and a single group-by measures all islands.
+    """
     unbeaten = F.col("result").isin(WIN, DRAW)
     win = F.col("result") == WIN
     b = prefix_before(blocks(sides), _weights({"unbeaten": unbeaten, "win": win}))
-    teams = b.select("team").distinct()
-
-    def runs(flag: Column, name: str) -> DataFrame:
-        good = b.where(flag).withColumn("__key", F.col("rows_before") - F.col(f"{name}_before"))
-        return good.groupBy("team", "__key").agg(
-            F.sum("m").alias("length"),
-            F.min(F.struct("rows_before", "date")).alias("first"),
-            F.max(F.struct("rows_before", "date")).alias("last"),
-        )
-
-    u = runs(unbeaten, "unbeaten").groupBy("team").agg(
-        F.min(F.struct((-F.col("length")).alias("neg"), F.col("first.rows_before").alias("pos"),
-                       F.col("first.date").alias("start"), F.col("last.date").alias("end"))).alias("best")
-    ).select("team", (-F.col("best.neg")).alias("longest_unbeaten"), F.col("best.start").alias("unbeaten_start"),
-             F.col("best.end").alias("unbeaten_end"))
-    w = runs(win, "win").groupBy("team").agg(F.max("length").alias("longest_winning"))
-    return teams.join(u, "team", "left").join(w, "team", "left").select(
+    kinds = F.filter(F.array(
+        F.when(unbeaten, F.struct(F.lit("u").alias("kind"), (F.col("rows_before") - F.col("unbeaten_before")).alias("key"))),
+        F.when(win, F.struct(F.lit("w").alias("kind"), (F.col("rows_before") - F.col("win_before")).alias("key"))),
+        F.struct(F.lit("team").alias("kind"), F.lit(0).cast("long").alias("key")),
+    ), lambda x: x.isNotNull())
+    islands = b.select("team", "m", "rows_before", "date", F.inline(kinds)).groupBy("team", "kind", "key").agg(
+        F.sum("m").alias("length"),
+        F.min(F.struct("rows_before", "date")).alias("first"),
+        F.max(F.struct("rows_before", "date")).alias("last"),
+    )
+    u = F.col("kind") == "u"
+    best = F.min(F.when(u, F.struct((-F.col("length")).alias("neg"), F.col("first.rows_before").alias("pos"),
+                                    F.col("first.date").alias("start"), F.col("last.date").alias("end"))))
+    per_team = islands.groupBy("team").agg(
+        best.alias("best"), F.max(F.when(F.col("kind") == "w", F.col("length"))).alias("longest_winning")
+    )
+    return per_team.select(
         "team",
-        F.coalesce("longest_unbeaten", F.lit(0)).cast("bigint").alias("longest_unbeaten"),
-        "unbeaten_start", "unbeaten_end",
+        F.coalesce(-F.col("best.neg"), F.lit(0)).cast("bigint").alias("longest_unbeaten"),
+        F.col("best.start").alias("unbeaten_start"),
+        F.col("best.end").alias("unbeaten_end"),
         F.coalesce("longest_winning", F.lit(0)).cast("bigint").alias("longest_winning"),
     )
 
@@ -119,6 +126,10 @@ def rolling_rate(sides: DataFrame, window: int = 10) -> DataFrame:
         (F.col("rows_before") + F.col("__k") + 1).alias("pos"),
         (F.col("wins_before") + (F.col("__k") + 1) * is_win).alias("cum_wins"),
     )
+    # Both sides of the look-back join read these rows: materialise them once
+    # in the shared checkpoint folder instead of recomputing the chain twice.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     back = rows.select("team", (F.col("pos") + window).alias("pos"), F.col("cum_wins").alias("__cum_back"))
     j = rows.join(back, ["team", "pos"], "left")
     taken = F.least(F.col("pos"), F.lit(window))
