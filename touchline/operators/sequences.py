@@ -35,12 +35,22 @@ def blocks(sides: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 
 def prefix_before(b: DataFrame, weights: dict[str, Column]) -> DataFrame:
-    """For each block, ``{name}_before`` = sum of the weight over the team's earlier blocks."""
+    """For each block, ``{name}_before`` = sum of the weight over the team's earlier blocks.
+
+    Both levels start from one window partitioned by (team, date): it gives
+    the within-day prefix and the day total. The per-team window then runs
+    over one row per (team, date), and joins back on (team, date). Because
+    the day totals are derived from the same windowed rows, the two branches
+    share one shuffle and the upstream plan runs once.
+    """
     w_in = Window.partitionBy("team", "date").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    w_all = Window.partitionBy("team", "date")
     inner = b.select(
-        "*", *[F.coalesce(F.sum(e).over(w_in), F.lit(0)).alias(f"__in_{n}") for n, e in weights.items()]
+        "*",
+        *[F.coalesce(F.sum(e).over(w_in), F.lit(0)).alias(f"__in_{n}") for n, e in weights.items()],
+        *[F.sum(e).over(w_all).alias(f"__day_{n}") for n, e in weights.items()],
     )
-    days = b.groupBy("team", "date").agg(*[F.sum(e).alias(f"__day_{n}") for n, e in weights.items()])
+    days = inner.groupBy("team", "date").agg(*[F.first(f"__day_{n}").alias(f"__day_{n}") for n in weights])
     w_day = Window.partitionBy("team").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
         "team", "date",
