@@ -602,7 +602,7 @@ SELECT b.year, matches, played, t.teams, goals, draws, shootouts, goals / nullif
 FROM e_base b JOIN e_teams t ON b.year IS NOT DISTINCT FROM t.year"""
 
 VENUE_COUNTRY_SUMMARY_SQL = _W + """
-SELECT country, count(*) AS matches, count_if(neutral) AS neutral_matches, count(DISTINCT city) AS cities,
+SELECT country, count(*) AS matches, count_if(coalesce(neutral, false)) AS neutral_matches, count(DISTINCT city) AS cities,
        min(year) AS first_year, max(year) AS last_year
 FROM silver_matches GROUP BY country"""
 
