@@ -54,3 +54,18 @@ def test_recent_form_uses_group_limit(spark, small_dir):
 def test_rolling_form_has_no_python(spark, small_dir):
     plan = _plan(rolling_form(Layers(spark, small_dir).silver_matches))
     assert "Python" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_year_cutoff_is_pushed_and_unused_columns_pruned(spark, small_dir):
+    from touchline.plans.silver import build_silver_goals, build_silver_matches
+    from touchline.sources.bronze import Bronze
+
+    b = Bronze(spark, small_dir)
+    nm = Layers(spark, small_dir).name_map
+    goals_plan = build_silver_goals(b.goalscorers, nm, b.former_names)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in goals_plan.splitlines() if "FileScan parquet" in line and "scorer" in line]
+    assert scans and all("GreaterThanOrEqual(date,1930-01-01)" in line for line in scans)
+    match_plan = build_silver_matches(b.results, nm, b.shootouts, b.former_names)._jdf.queryExecution() \
+        .executedPlan().toString()
+    shootout_scans = [line for line in match_plan.splitlines() if "FileScan parquet" in line and "winner" in line]
+    assert shootout_scans and all("first_shooter" not in line for line in shootout_scans)
