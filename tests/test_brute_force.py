@@ -190,3 +190,24 @@ def test_scorer_variants_match_unicode_folding(spark, small_dir, goals):
     expected = {f: (len(v), sorted(v), rows[f]) for f, v in spellings.items() if len(v) >= 2}
     got = {r.folded: (r.spellings, list(r.variants), r.goals) for r in RJ.scorer_name_variants(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_elo_history_matches_sequential_loop(spark, small_dir, played):
+    rating, expected = {}, []
+    for r in played:
+        h, a = r[MATCH["home_team"]], r[MATCH["away_team"]]
+        rh, ra = rating.get(h, 1500.0), rating.get(a, 1500.0)
+        e = 1 / (1 + 10 ** ((ra - rh) / 400))
+        expected.append((r[MATCH["match_id"]], rh, ra, e))
+        d = 20 * ({"W": 1.0, "D": 0.5, "L": 0.0}[r[MATCH["result_home"]]] - e)
+        rating[h], rating[a] = rh + d, ra - d
+    got = RJ.elo_match_history(spark, small_dir).collect()
+    assert len(got) == len(expected)
+    by_id = collections.defaultdict(list)
+    for m, rh, ra, e in expected:
+        by_id[m].append((round(rh, 9), round(ra, 9), round(e, 12)))
+    got_by_id = collections.defaultdict(list)
+    for r in got:
+        got_by_id[r.match_id].append((round(r.home_elo_before, 9), round(r.away_elo_before, 9),
+                                      round(r.home_win_expectancy, 12)))
+    assert {k: sorted(v) for k, v in by_id.items()} == {k: sorted(v) for k, v in got_by_id.items()}
