@@ -16,6 +16,7 @@ RAW_TABLES = ["results", "goalscorers", "shootouts", "former_names", "wc2026_fix
 def spark():
     s = get_spark(master="local[4]", conf={
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "6g",
         "spark.checkpoint.dir": tempfile.mkdtemp(prefix="ckpt-"),
         "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="wh-"),
     })
