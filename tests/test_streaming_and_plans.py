@@ -69,3 +69,20 @@ def test_year_cutoff_is_pushed_and_unused_columns_pruned(spark, small_dir):
         .executedPlan().toString()
     shootout_scans = [line for line in match_plan.splitlines() if "FileScan parquet" in line and "winner" in line]
     assert shootout_scans and all("first_shooter" not in line for line in shootout_scans)
+
+
+def test_validation_stream_restart_splits_every_row_once(spark, small_dir):
+    """Two arrivals, two runs on one checkpoint: quarantine equals the batch rule, and
+    quarantined plus accepted rows add up to every raw row exactly once."""
+    from touchline.plans.profiling import QUARANTINE_BAD_RESULTS_SQL
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    root = tempfile.mkdtemp(prefix="stream-root-")
+    raw = spark.read.parquet(f"{small_dir}/results.parquet").withColumn("__h", F.xxhash64("date", "away_team"))
+    land(raw.where(F.col("__h") % 2 == 0).drop("__h"), os.path.join(landing, "results-0001.parquet"))
+    stream_jobs.stream_quarantine(spark, landing, root=root)
+    land(raw.where(F.col("__h") % 2 != 0).drop("__h"), os.path.join(landing, "results-0002.parquet"))
+    bad = stream_jobs.stream_quarantine(spark, landing, root=root)
+    assert_same_as_sql(bad, small_dir, QUARANTINE_BAD_RESULTS_SQL)
+    good = spark.read.parquet(f"{root}/results_accepted")
+    assert bad.count() + good.count() == raw.count()
