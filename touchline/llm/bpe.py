@@ -33,11 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Encoded words kept by a worker; beyond it they are forgotten and encoded again when met.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 #: Characters of text split into words at a time, which bounds a worker's memory.
-SLICE_CHARS = 4_000_000
-#: Longer words are encoded alone, so that the trie's size follows the number of words.
-LONGEST_IN_TRIE = 200
+SLICE_CHARS = 8_000_000
 
 _NOT_SPACE = re.compile("[\x1c-\x1f]")  # str.split() takes these for white space, the tokenizer does not
 _WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -67,7 +65,10 @@ class WordEncoder:
         self.token = {i: t for t, i in self.ids.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.token |= {i: t for t, i in self.special.items()}
-        self.longest = max(len(t.removesuffix(self.suffix)) for t in self.ids)
+        self.final = {t.removesuffix(self.suffix): i for t, i in self.ids.items() if t.endswith(self.suffix)}
+        self.inner = {t: i for t, i in self.ids.items() if not t.endswith(self.suffix)}
+        self.longest = max(map(len, self.final | self.inner))
+        self.id_bytes = [array("I", [i]).tobytes() for i in range(max(self.token) + 1)]
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.parts = regex.compile(split["pattern"]["Regex"])
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -103,75 +104,55 @@ class WordEncoder:
                     return False
         return True
 
-    def _last_token(self, word: str, n: int, end: str, states: list[int | None]) -> tuple[int, int]:
-        """The last token of the encoding of word[:n] and where it starts; states[k]: the last token of word[:k]."""
-        ids, follows = self.ids, self.follows
-        for start in range(n - 1, max(-1, n - 1 - self.longest), -1):
-            token = ids.get(word[start:n] + end)
-            if token is None:
-                continue
-            if not start:
-                return token, 0
-            pair = states[start] << 20 | token
-            fits = follows.get(pair)
-            if fits is None:
-                fits = follows[pair] = self._may_follow(states[start], token)
-            if fits:
-                return token, start
-        raise ValueError(f"the vocabulary has no symbol for {word[n - 1]!r}")
-
-    def _tokens(self, word: str, states: list[int | None], starts: list[int]) -> bytes:
-        """The word's ids, read backwards through the states of its prefixes."""
-        token, at = self._last_token(word, len(word), self.suffix, states)
-        ids = array("I", [token])
-        while at:
-            ids.append(states[at])
-            at = starts[at]
-        ids.reverse()
-        return ids.tobytes()
-
     def encode_trie(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Ids of each word (written in byte letters), as little-endian unsigned 32-bit integers."""
-        root: dict = {}
-        found = {}
-        for word in words:
-            if len(word) > LONGEST_IN_TRIE:
-                found[word] = self._encode_long(word)
-                continue
-            node = root
-            for letter in word:
-                child = node.get(letter)
-                if child is None:
-                    child = node[letter] = {}
-                node = child
-            node[""] = None  # a word ends here
-        states: list[int | None] = [None] * (LONGEST_IN_TRIE + 1)
-        starts = [0] * (LONGEST_IN_TRIE + 1)
-        open_nodes = [(root, "")]
-        while open_nodes:
-            node, prefix = open_nodes.pop()
-            if "" in node:
-                found[prefix] = self._tokens(prefix, states, starts)
-                if len(node) == 1:
-                    continue
-            if prefix:
-                states[len(prefix)], starts[len(prefix)] = self._last_token(prefix, len(prefix), "", states)
-            open_nodes.extend((child, prefix + letter) for letter, child in node.items() if letter)
-        return found
+        """Ids of each word (written in byte letters), as little-endian unsigned 32-bit integers.
 
-    def _encode_long(self, word: str) -> bytes:
-        """The same states along a single path."""
-        states: list[int | None] = [None] * len(word)
-        starts = [0] * len(word)
-        for n in range(1, len(word)):
-            states[n], starts[n] = self._last_token(word, n, "", states)
-        return self._tokens(word, states, starts)
+        The trie is kept as its branches in depth-first order: the sorted words, each of which
+        leaves the branch before it where the two stop agreeing. ``last[n]`` is the state of the
+        node at depth n on the current branch, its prefix's last token, which starts at ``starts[n]``.
+        """
+        inner, final, follows, id_bytes = self.inner, self.final, self.follows, self.id_bytes
+        found, last, starts, before = {}, [0], [0], ""
+        for word in sorted(words):
+            shared = 0
+            for a, b in zip(word, before[:-1]):  # the last letter of a word is encoded as such
+                if a != b:
+                    break
+                shared += 1
+            size = len(word)
+            if size >= len(last):
+                last += [0] * size
+                starts += [0] * size
+            tokens = inner
+            for n in range(min(shared, size - 1) + 1, size + 1):
+                if n == size:
+                    tokens = final
+                for start in range(n - 1, max(-1, n - 1 - self.longest), -1):
+                    token = tokens.get(word[start:n])
+                    if token is None:
+                        continue
+                    if not start:
+                        break
+                    pair = last[start] << 20 | token
+                    fits = follows.get(pair)
+                    if fits is None:
+                        fits = follows[pair] = self._may_follow(last[start], token)
+                    if fits:
+                        break
+                else:
+                    raise ValueError(f"the vocabulary has no symbol for {word[n - 1]!r}")
+                last[n], starts[n] = token, start
+            ids = [id_bytes[token]]
+            while start:
+                ids.append(id_bytes[last[start]])
+                start = starts[start]
+            found[word] = b"".join(reversed(ids))
+            before = word
+        return found
 
     def _split(self, word: str) -> list[str]:
         """A white-space separated word as normalised parts in byte letters."""
         if word.isascii() and word.isprintable():
-            if word.isalpha():
-                return [word.lower()]
             return self.parts.findall(word.lower())
         word = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()  # no final sigma
         return ["".join(map(self.letters.__getitem__, p.encode("utf-8", "replace"))) for p in self.parts.findall(word)]
@@ -180,20 +161,23 @@ class WordEncoder:
         """Work out the ids of words not met before."""
         if len(self.part_ids) > CACHED_WORDS:
             self.part_ids.clear()
-        split, whole = {}, {}
+        known, single, split, whole = self.part_ids, {}, {}, {}
         for word in words:
-            if self.at_special and "<" in word and len(pieces := self.at_special.split(word)) > 1:
+            if word.isascii() and word.isalpha():
+                single[word] = word.lower()
+            elif self.at_special and "<" in word and len(pieces := self.at_special.split(word)) > 1:
                 whole[word] = pieces
                 split |= {p: self._split(p) for p in pieces if p not in self.special}
             else:
                 split[word] = self._split(word)
-        known = self.part_ids
-        known |= self.encode_trie({p for parts in split.values() for p in parts if p not in known})
-        for word, parts in split.items():
-            self.ids_of[word] = known[parts[0]] if len(parts) == 1 else b"".join([known[p] for p in parts])
+        parts = set(single.values()).union(*split.values())
+        known |= self.encode_trie(parts.difference(known))
+        for word, part in single.items():
+            self.ids_of[word] = known[part]
+        for word, own in split.items():
+            self.ids_of[word] = b"".join([known[p] for p in own])
         for word, pieces in whole.items():
-            special = {t: array("I", [i]).tobytes() for t, i in self.special.items()}
-            self.ids_of[word] = b"".join([special.get(p) or self.ids_of[p] for p in pieces])
+            self.ids_of[word] = b"".join([self.id_bytes[self.special[p]] if p in self.special else self.ids_of[p] for p in pieces])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
