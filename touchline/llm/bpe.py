@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Encoded words kept by a worker; beyond it they are forgotten and encoded again when met.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 #: Characters of text split into words at a time, which bounds a worker's memory.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 3_000_000
 
 _NOT_SPACE = re.compile("[\x1c-\x1f]")  # str.split() takes these for white space, the tokenizer does not
 _WHITE_SPACE = regex.compile(r"\p{White_Space}+")

@@ -30,7 +30,9 @@ ROUNDS = 2
 #: Longest piece used, and longest run of letters scored as one word; longer ones are scored in parts.
 LONGEST_PIECE, LONGEST_WORD = 10, 24
 #: Text split at a time.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
+#: Words whose letters are worked through in one step.
+WORDS_AT_ONCE = 8_000
 #: Probability of a letter that the vocabulary lacks, and weight of pieces not seen in a language.
 UNKNOWN, SMOOTHING = 1e-7, 0.1
 UNDETERMINED = "und"
@@ -122,8 +124,8 @@ def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
     scores = np.zeros((len(words), len(model.languages)))
     marked = _marked(words)
     order = sorted(range(len(words)), key=lambda i: len(marked[i]))
-    for at in range(0, len(order), 20_000):
-        chosen = order[at : at + 20_000]
+    for at in range(0, len(order), WORDS_AT_ONCE):
+        chosen = order[at : at + WORDS_AT_ONCE]
         codes, lengths = _codes([marked[i] for i in chosen])
         alpha = _forward(_finder(model.pieces).at(codes), codes.shape[1], model.probability, len(chosen))
         scores[chosen] = np.log(np.maximum(alpha[lengths, np.arange(len(chosen))], 1e-300))
@@ -135,8 +137,8 @@ def _expected_counts(words: list[str], weights: np.ndarray, pieces: tuple[str, .
     counts = np.zeros_like(probability)
     marked = _marked(words)
     order = sorted(range(len(words)), key=lambda i: len(marked[i]))
-    for at in range(0, len(order), 20_000):
-        chosen = np.array(order[at : at + 20_000])
+    for at in range(0, len(order), WORDS_AT_ONCE):
+        chosen = np.array(order[at : at + WORDS_AT_ONCE])
         codes, lengths = _codes([marked[i] for i in chosen])
         width, rows = codes.shape[1], len(chosen)
         found = _finder(pieces).at(codes)
@@ -234,7 +236,7 @@ def identify(text: str | Column, model: LanguageModel) -> Column:
                 scores.append(float(1 / np.exp(total - total.max()).sum()))
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return named(text)
+    return named.asNondeterministic()(text)  # else a filter on the result would work it out twice
 
 
 def _slices(texts: pa.Array) -> Iterator[list[str | None]]:

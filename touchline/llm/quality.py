@@ -126,4 +126,4 @@ def assess(text: str | Column) -> Column:
         names = [x.split()[0] for x in RESULT.split(", ")]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    return judged(text)
+    return judged.asNondeterministic()(text)  # else a filter on the result would work it out twice
