@@ -27,7 +27,7 @@ SAMPLE, PER_CENTROID = 20_000, 40
 #: Lists a vector may be in, and how much farther than the nearest their centroids may be.
 COPIES, COPY_RATIO = 4, 1.1
 #: Lists a query visits at most, and how much farther their centroids may be.
-VISITS, VISIT_RATIO = 48, 1.6
+VISITS, VISIT_RATIO = 224, 1.6
 #: Neighbours of a centroid in the graph, and centroids kept while walking it.
 DEGREE, BEAM = 16, 64
 #: Vectors of a list, and queries to it, that one task compares.
