@@ -1,3 +1,4 @@
+import functools
 import math
 import os
 import tempfile
@@ -5,7 +6,9 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import SparkSession
 
+from touchline.plans.layers import Layers
 from touchline.session import get_spark
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
@@ -42,8 +45,20 @@ def _norm(v):
     return v
 
 
+@functools.cache
+def built_tables(source_dir):
+    """The Silver and Gold tables over a raw folder, stored for SQL to read."""
+    folder, layers = tempfile.mkdtemp(prefix="built-"), Layers(SparkSession.getActiveSession(), source_dir)
+    names = ["name_map", "silver_matches", "silver_goals", "roster", "team_stats", "participants", "team_editions", "world_cup_fact"]
+    for name in names:
+        getattr(layers, name).write.parquet(f"{folder}/{name}")
+    return {name: f"{folder}/{name}/*.parquet" for name in names}
+
+
 def duck_rows(source_dir, sql):
     con = duckdb.connect()
+    for name, path in built_tables(source_dir).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     cur = con.execute(sql)

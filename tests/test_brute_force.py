@@ -10,7 +10,6 @@ import pytest
 from conftest import DATA_DIR, duck_rows
 from touchline.functions.text import fold_name_py
 from touchline.plans import report_jobs as RJ
-from touchline.plans.silver import SILVER_GOALS_SQL, SILVER_MATCHES_SQL
 
 MATCH = {c: i for i, c in enumerate([
     "match_id", "date", "home_team", "away_team", "home_score", "away_score", "tournament_clean", "city",
@@ -22,30 +21,13 @@ GOAL = {c: i for i, c in enumerate([
 
 @pytest.fixture(scope="module")
 def played(small_dir):
-    _, rows = duck_rows(small_dir, SILVER_MATCHES_SQL + " ORDER BY date, match_id")
+    _, rows = duck_rows(small_dir, "SELECT * FROM silver_matches ORDER BY date, match_id")
     return [r for r in rows if r[MATCH["result_home"]] is not None]
 
 
 @pytest.fixture(scope="module")
 def goals(small_dir):
-    return duck_rows(small_dir, SILVER_GOALS_SQL)[1]
-
-
-def test_elo_matches_sequential_loop(spark, small_dir, played):
-    rating, peak, n = {}, {}, collections.Counter()
-    for r in played:
-        h, a = r[MATCH["home_team"]], r[MATCH["away_team"]]
-        rh, ra = rating.get(h, 1500.0), rating.get(a, 1500.0)
-        e = 1 / (1 + 10 ** ((ra - rh) / 400))
-        d = 20 * ({"W": 1.0, "D": 0.5, "L": 0.0}[r[MATCH["result_home"]]] - e)
-        rating[h], rating[a] = rh + d, ra - d
-        for t in (h, a):
-            peak[t] = max(peak.get(t, -math.inf), rating[t])
-            n[t] += 1
-    got = {x.team: x for x in RJ.elo_ratings(spark, small_dir).collect()}
-    assert got.keys() == rating.keys()
-    for t in rating:
-        assert abs(got[t].rating - rating[t]) < 1e-9 and abs(got[t].peak - peak[t]) < 1e-9 and got[t].matches == n[t]
+    return duck_rows(small_dir, "SELECT * FROM silver_goals")[1]
 
 
 def _index(played):
@@ -128,7 +110,7 @@ def test_goal_rate_model_is_stationary(spark, small_dir, played):
 
 def test_outcome_model_beats_class_frequencies(spark):
     source = f"{DATA_DIR}/sf0.01"
-    _, rows = duck_rows(source, SILVER_MATCHES_SQL)
+    _, rows = duck_rows(source, "SELECT * FROM silver_matches")
     played_rows = [r for r in rows if r[MATCH["result_home"]] is not None]
     split = dt.date(2010, 1, 1)
     train = [r for r in played_rows if r[MATCH["date"]] < split]
@@ -190,24 +172,3 @@ def test_scorer_variants_match_unicode_folding(spark, small_dir, goals):
     expected = {f: (len(v), sorted(v), rows[f]) for f, v in spellings.items() if len(v) >= 2}
     got = {r.folded: (r.spellings, list(r.variants), r.goals) for r in RJ.scorer_name_variants(spark, small_dir).collect()}
     assert got == expected
-
-
-def test_elo_history_matches_sequential_loop(spark, small_dir, played):
-    rating, expected = {}, []
-    for r in played:
-        h, a = r[MATCH["home_team"]], r[MATCH["away_team"]]
-        rh, ra = rating.get(h, 1500.0), rating.get(a, 1500.0)
-        e = 1 / (1 + 10 ** ((ra - rh) / 400))
-        expected.append((r[MATCH["match_id"]], rh, ra, e))
-        d = 20 * ({"W": 1.0, "D": 0.5, "L": 0.0}[r[MATCH["result_home"]]] - e)
-        rating[h], rating[a] = rh + d, ra - d
-    got = RJ.elo_match_history(spark, small_dir).collect()
-    assert len(got) == len(expected)
-    by_id = collections.defaultdict(list)
-    for m, rh, ra, e in expected:
-        by_id[m].append((round(rh, 9), round(ra, 9), round(e, 12)))
-    got_by_id = collections.defaultdict(list)
-    for r in got:
-        got_by_id[r.match_id].append((round(r.home_elo_before, 9), round(r.away_elo_before, 9),
-                                      round(r.home_win_expectancy, 12)))
-    assert {k: sorted(v) for k, v in by_id.items()} == {k: sorted(v) for k, v in got_by_id.items()}

@@ -35,7 +35,7 @@ def test_stream_restart_over_split_arrivals(spark, small_dir):
     land(second, os.path.join(landing, "results-0002.parquet"))
     both = stream_jobs.stream_ingest_matches(spark, landing, root=root, reference_dir=small_dir)
     assert 0 < n1 < both.count()
-    assert_same_as_sql(both.select(*silver.MATCH_COLUMNS), small_dir, silver.SILVER_MATCHES_SQL)
+    assert_same_as_sql(both.select(*silver.MATCH_COLUMNS), small_dir, "SELECT * FROM silver_matches")
     again = stream_jobs.stream_ingest_matches(spark, landing, root=root, reference_dir=small_dir)
     assert again.count() == both.count()
 

@@ -7,20 +7,19 @@ whose tables are Parquet folders under one root. Tables are created from a
 Merges without a transactional table format:
 
 * :meth:`Lakehouse.merge_sync` (update matched, insert new, delete missing):
-  after such a merge the target equals the source, so the write is an
-  ``INSERT OVERWRITE`` of the source; no join is needed to write it.
+  after such a merge the target equals the source, so the source is written
+  as the next state; no join is needed.
 * :meth:`Lakehouse.merge_upsert` (update matched, insert new, keep the rest)
-  reads its own target, so the next state is checkpointed to the shared
-  checkpoint folder first, cutting the lineage, and then written over the
-  target.
+  reads its own target and writes the rows of both as the next state.
 
-A Parquet overwrite is not atomic and assumes a single writer. A stopped run
-leaves the table incomplete until the next run rewrites it; every build is a
-full recomputation from its inputs, so rerunning converges.
+Every state has a folder of its own, and the table is pointed at it once it is
+written in full. A write that fails midway leaves the old rows in place, and
+repeating it completes the update. Writers are assumed to take turns.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.schemas import TableSpec
-from touchline.session import checkpoint_root, run_folder, run_prefix
+from touchline.session import run_folder, run_prefix
 
 
 @dataclass
@@ -71,7 +70,7 @@ class Lakehouse:
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(spec)} ({cols}) USING parquet "
-            f"COMMENT {_quote(spec.comment)} LOCATION '{self.location(spec)}'"
+            f"COMMENT {_quote(spec.comment)} LOCATION '{self.location(spec)}/empty'"
         )
         return True
 
@@ -81,7 +80,9 @@ class Lakehouse:
     def overwrite(self, spec: TableSpec, df: DataFrame) -> None:
         """Replace the table's rows, keeping its declared schema and comments."""
         self.ensure_table(spec)
-        df.select(*spec.columns).write.insertInto(self.qualified(spec), overwrite=True)
+        state = f"{self.location(spec)}/{uuid.uuid4().hex}"
+        df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields]).write.parquet(state)
+        self.spark.sql(f"ALTER TABLE {self.qualified(spec)} SET LOCATION '{state}'")
         self.spark.catalog.refreshTable(self.qualified(spec))
 
     def replace_table(self, spec: TableSpec, df: DataFrame) -> int:
@@ -108,14 +109,11 @@ class Lakehouse:
         keys = list(keys or spec.keys)
         self.ensure_table(spec)
         target = self.read(spec)
-        nxt = upsert_state(target, source.select(*spec.columns), keys)
-        checkpoint_root(self.spark)
-        state = nxt.checkpoint(eager=True)
-        self.overwrite(spec, state)
+        self.overwrite(spec, upsert_state(target, source.select(*spec.columns), keys))
         return self.read(spec).count()
 
     def describe(self, specs: list[TableSpec] | tuple[TableSpec, ...]) -> DataFrame:
-        """Table and column comments of the given tables, as rows.
+        """Table and column comments of the given tables, as rows; tables are named with their layer.
 
         One row per table (column_name NULL) holding its description, plus one
         row per column that carries a comment.
@@ -126,10 +124,10 @@ class Lakehouse:
                 continue
             qual = f"{self.database(spec.layer)}.{spec.name}"
             table = self.spark.catalog.getTable(qual)
-            rows.append((spec.name, None, table.description))
+            rows.append((f"{spec.layer}.{spec.name}", None, table.description))
             for c in self.spark.catalog.listColumns(qual):
                 if c.description:
-                    rows.append((spec.name, c.name, c.description))
+                    rows.append((f"{spec.layer}.{spec.name}", c.name, c.description))
         schema = T.StructType(
             [T.StructField("table_name", T.StringType()), T.StructField("column_name", T.StringType()),
              T.StructField("comment", T.StringType())]

@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.stats import period_summary, played_side_rows, team_stats
-from touchline.plans.silver import SILVER_CTES as _SILVER_CTES
-from touchline.plans.silver import SILVER_MATCH_CTES as _MATCH_CTES
-from touchline.plans.silver import SILVER_ROSTER_SQL as _ROSTER_SQL
 from touchline.schemas import PARTICIPANT_COLUMNS
 
 PARTICIPANT_MEASURES = [n for n, _, _ in PARTICIPANT_COLUMNS[6:]]
@@ -48,85 +45,3 @@ def build_team_editions(world_cup_fact: DataFrame) -> DataFrame:
     """dim_wc_team_edition: outcomes and goals per team and World Cup year."""
     sides = played_side_rows(world_cup_fact, ["year"])
     return period_summary(sides, "team", F.col("year"), "wc_year")
-
-
-# Reference SQL (DuckDB dialect) for the Gold builds, over the Silver CTEs.
-# Rates round half up at 4 places with exact integer arithmetic, which is
-# what Spark's decimal rounding of these ratios gives.
-def _rate(num: str, den: str) -> str:
-    return f"(((2 * ({num}) * 10000 + ({den})) // (2 * ({den}))) / 10000.0)"
-
-
-SIDE_ROWS_CTE = r""",
-side_rows AS (
-  SELECT home_team AS team, away_team AS opponent, 'home' AS side, 0 AS side_order, home_score AS goals_for,
-         away_score AS goals_against, result_home AS result, match_id, date, year, decade, is_world_cup, country,
-         neutral
-  FROM silver_matches WHERE result_home IS NOT NULL
-  UNION ALL
-  SELECT away_team, home_team, 'away', 1, away_score, home_score, result_away, match_id, date, year, decade,
-         is_world_cup, country, neutral
-  FROM silver_matches WHERE result_home IS NOT NULL
-)"""
-
-_W = "count_if(result = 'W')"
-_CS = "count_if(goals_against = 0)"
-_WCN = "count_if(coalesce(is_world_cup, false))"
-_WCW = "count_if(coalesce(is_world_cup, false) AND result = 'W')"
-
-TEAM_STATS_CTES = SIDE_ROWS_CTE + rf""",
-recent AS (
-  SELECT team, CAST({_rate(_W, 'count(*)')} AS DOUBLE) AS recent_win_pct_last20
-  FROM (SELECT team, result, row_number() OVER (PARTITION BY team ORDER BY date DESC, match_id, side_order) AS rn
-        FROM side_rows) WHERE rn <= 20 GROUP BY team
-),
-team_base AS (
-  SELECT team, count(*) AS matches_played, {_W} AS wins, count_if(result = 'D') AS draws,
-         count_if(result = 'L') AS losses, CAST({_rate(_W, 'count(*)')} AS DOUBLE) AS win_pct,
-         CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against,
-         CAST(sum(goals_for) - sum(goals_against) AS BIGINT) AS goal_difference,
-         CAST({_rate('sum(goals_for)', 'count(*)')} AS DOUBLE) AS avg_goals_for,
-         CAST({_rate('sum(goals_against)', 'count(*)')} AS DOUBLE) AS avg_goals_against,
-         {_CS} AS clean_sheets, CAST({_rate(_CS, 'count(*)')} AS DOUBLE) AS clean_sheet_pct,
-         min(date) AS first_match, max(date) AS last_match,
-         count(DISTINCT CASE WHEN is_world_cup THEN year END) AS wc_appearances,
-         {_WCN} AS wc_matches_played, {_WCW} AS wc_wins,
-         CAST(CASE WHEN {_WCN} > 0 THEN {_rate(_WCW, _WCN)} END AS DOUBLE) AS wc_win_pct,
-         CAST(sum(CASE WHEN is_world_cup THEN goals_for ELSE 0 END) AS BIGINT) AS wc_goals_for,
-         CAST(sum(CASE WHEN is_world_cup THEN goals_against ELSE 0 END) AS BIGINT) AS wc_goals_against,
-         CAST(sum(CASE WHEN is_world_cup THEN goals_for ELSE 0 END)
-              - sum(CASE WHEN is_world_cup THEN goals_against ELSE 0 END) AS BIGINT) AS wc_goal_difference
-  FROM side_rows GROUP BY team
-),
-team_stats AS (
-  SELECT b.team, matches_played, wins, draws, losses, win_pct, goals_for, goals_against, goal_difference,
-         avg_goals_for, avg_goals_against, clean_sheets, clean_sheet_pct, r.recent_win_pct_last20, first_match,
-         last_match, wc_appearances, wc_matches_played, wc_wins, wc_win_pct, wc_goals_for, wc_goals_against,
-         wc_goal_difference
-  FROM team_base b LEFT JOIN recent r ON b.team = r.team
-)"""
-
-GOLD_CTES = _SILVER_CTES + TEAM_STATS_CTES + rf""",
-roster AS ({_ROSTER_SQL}
-),
-participants AS (
-  SELECT r.team, r.group_name, r.confederation, r.fifa_ranking, r.is_host, s.team IS NOT NULL AS has_history,
-         s.matches_played, s.win_pct, s.goals_for, s.goals_against, s.goal_difference, s.avg_goals_for,
-         s.avg_goals_against, s.clean_sheet_pct, s.recent_win_pct_last20, s.wc_appearances, s.wc_matches_played,
-         s.wc_wins, s.wc_win_pct, s.wc_goal_difference
-  FROM roster r LEFT JOIN team_stats s ON r.team = s.team
-),
-world_cup_fact AS (SELECT * FROM silver_matches WHERE is_world_cup),
-team_editions AS (
-  SELECT team, year AS wc_year, count(*) AS matches_played, count_if(result = 'W') AS wins,
-         count_if(result = 'D') AS draws, count_if(result = 'L') AS losses,
-         CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against,
-         CAST(sum(goals_for) - sum(goals_against) AS BIGINT) AS goal_difference
-  FROM side_rows WHERE is_world_cup GROUP BY team, year
-)"""
-
-MATCH_FACT_SQL = "WITH" + _MATCH_CTES + "\nSELECT * FROM silver_matches"
-WORLD_CUP_FACT_SQL = "WITH" + _MATCH_CTES + "\nSELECT * FROM silver_matches WHERE is_world_cup"
-TEAM_STATS_SQL = "WITH" + GOLD_CTES + "\nSELECT * FROM team_stats"
-PARTICIPANTS_SQL = "WITH" + GOLD_CTES + "\nSELECT * FROM participants"
-TEAM_EDITIONS_SQL = "WITH" + GOLD_CTES + "\nSELECT * FROM team_editions"

@@ -19,8 +19,6 @@ from touchline.plans.layers import Layers
 from touchline.plans.quality import silver_suite
 from touchline.plans.refresh import REFRESH_ORDER, Warehouse
 from touchline.plans.silver import MATCH_COLUMNS, build_silver_matches
-from touchline.plans.silver import SILVER_MATCH_CTES as _SILVER_MATCH_CTES
-from touchline.plans.silver import match_ctes
 
 
 def _warehouse(spark: SparkSession, source_dir: str, name: str, lakehouse: Lakehouse | None) -> Warehouse:
@@ -134,28 +132,28 @@ def quality_review(spark, source_dir, lakehouse=None, at: dt.datetime | None = N
 
 
 def refresh_all_layers(spark, source_dir, lakehouse=None, at: dt.datetime | None = None,
-                       fail_on_gate: bool = False) -> DataFrame:
+                       fail_on_gate: bool = True) -> DataFrame:
     """Rebuild and check every layer; the report says which tables this run wrote."""
     wh = _warehouse(spark, source_dir, "refresh", lakehouse)
     return wh.refresh(at, fail_on_gate=fail_on_gate)
 
 
+def refresh_report(spark, source_dir) -> DataFrame:
+    """The refresh's report, also where a gate stops promotion."""
+    return refresh_all_layers(spark, source_dir, fail_on_gate=False)
+
+
 def load_bronze_tables(spark, source_dir, lakehouse=None) -> DataFrame:
     wh = _warehouse(spark, source_dir, "bronze", lakehouse)
     return wh.load_bronze(source_dir)
 
 
 def document_tables(spark, source_dir, lakehouse=None) -> DataFrame:
-    """Descriptions stored with every table the refresh writes (name-map columns carry none)."""
+    """Descriptions stored with every table of the warehouse (name-map columns carry none)."""
     wh = _warehouse(spark, source_dir, "documented", lakehouse)
-    wh.refresh(fail_on_gate=False)
-    specs = list(REFRESH_ORDER)
-    described = wh.lh.describe(specs)
-    layers = {s.name: s.layer for s in specs}
-    qualify = F.create_map(*[x for name, layer in layers.items() for x in (F.lit(name), F.lit(layer))])
-    return described.withColumn(
-        "table_name", F.concat_ws(".", F.element_at(qualify, F.col("table_name")), F.col("table_name"))
-    )
+    for spec in REFRESH_ORDER:
+        wh.lh.ensure_table(spec)
+    return wh.lh.describe(REFRESH_ORDER)
 
 
 def dq_results_upsert(spark, source_dir, lakehouse=None, at0=None, at1=None, at2=None) -> DataFrame:
@@ -193,7 +191,6 @@ def merge_change_report(spark, source_dir) -> DataFrame:
     return classify_changes(previous, current, "match_id", MATCH_COLUMNS)
 
 
-
 # Reference SQL (DuckDB dialect): the Bronze load copies every row.
 LOAD_BRONZE_SQL = """
 SELECT 'results' AS table_name, count(*) AS row_count FROM results
@@ -201,20 +198,3 @@ UNION ALL SELECT 'goalscorers', count(*) FROM goalscorers
 UNION ALL SELECT 'shootouts', count(*) FROM shootouts
 UNION ALL SELECT 'former_names', count(*) FROM former_names
 UNION ALL SELECT 'wc2026_fixture', count(*) FROM wc2026_fixture"""
-
-# The earlier state rebuilds the matches from raw rows whose date text has no 7,
-# with the name map of all rows.
-MERGE_CHANGE_REPORT_SQL = "WITH" + _SILVER_MATCH_CTES + match_ctes(
-    "prev_", "(SELECT * FROM results WHERE NOT coalesce(contains(date, '7'), false))"
-) + """,
-prev_k AS (SELECT match_id, count(*) AS n, any_value((date, home_team, away_team, home_score, away_score,
-             tournament_clean, city, country, neutral, result_home, result_away, is_world_cup, had_shootout,
-             shootout_winner, year, decade)) AS r FROM prev_silver_matches GROUP BY match_id),
-cur_k AS (SELECT match_id, count(*) AS n, any_value((date, home_team, away_team, home_score, away_score,
-            tournament_clean, city, country, neutral, result_home, result_away, is_world_cup, had_shootout,
-            shootout_winner, year, decade)) AS r FROM silver_matches GROUP BY match_id)
-SELECT coalesce(p.match_id, c.match_id) AS match_id,
-       CASE WHEN p.n > 1 OR c.n > 1 THEN 'ambiguous' WHEN p.n IS NULL THEN 'inserted'
-            WHEN c.n IS NULL THEN 'deleted' WHEN p.r IS NOT DISTINCT FROM c.r THEN 'unchanged'
-            ELSE 'updated' END AS change
-FROM prev_k p FULL JOIN cur_k c ON p.match_id = c.match_id"""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import DRAW, LOSS, WIN, on_or_after, parse_date
 from touchline.operators.quality import WARN, RuleSet
-from touchline.plans.gold import GOLD_CTES
 from touchline.plans.silver import FIRST_YEAR, RAW_RESULT_COLUMNS
 
 ROSTER_SIZE = 48
@@ -162,7 +161,7 @@ def _rules_sql() -> str:
         "(SELECT coalesce(sum(wc_matches_played), 0) FROM team_stats) FROM team_editions",
     ]
     cols = "(table_name, rule, criticality, metric_value, passed)"
-    return ("WITH" + GOLD_CTES + ",\nsilver_rules" + cols + " AS (\n  " + "\n  UNION ALL ".join(silver)
+    return ("WITH silver_rules" + cols + " AS (\n  " + "\n  UNION ALL ".join(silver)
             + "\n),\ngold_rules" + cols + " AS (\n  " + "\n  UNION ALL ".join(gold) + "\n),\n"
             "all_rules AS (SELECT 'silver' AS layer, * FROM silver_rules UNION ALL "
             "SELECT 'gold', * FROM gold_rules)")

@@ -219,10 +219,6 @@ def massey_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.massey_ratings(spark, Layers(spark, source_dir).silver_matches)
 
 
-def elo_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.elo_ratings(spark, Layers(spark, source_dir).silver_matches)
-
-
 def goal_rate_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.goal_rate_model(spark, Layers(spark, source_dir).silver_matches)
 
@@ -243,7 +239,3 @@ def resolve_score_corrections(spark: SparkSession, source_dir: str) -> DataFrame
 def resolve_roster_names(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return R.resolve_roster_names(layers.roster, layers.team_stats)
-
-
-def elo_match_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.elo_match_history(spark, Layers(spark, source_dir).silver_matches)

@@ -28,7 +28,6 @@ from touchline.functions.text import fold_name
 from touchline.operators.sequences import current_streak, longest_runs, rolling_rate
 from touchline.operators.sketches import approx_distinct, approx_quantiles, bernoulli_sample, heavy_hitters
 from touchline.operators.stats import outcome_counts, played, played_side_rows, score_totals, side_rows
-from touchline.plans.gold import GOLD_CTES as _CTES
 from touchline.plans.silver import keep_from_year, type_match_rows
 
 
@@ -444,8 +443,9 @@ def validate_former_names(former_names: DataFrame) -> DataFrame:
     b = f.select(*[F.col(c).alias(f"b_{c}") for c in cols])
     a_key = F.struct("a_current", "a_start_date", "a_end_date")
     b_key = F.struct("b_current", "b_start_date", "b_end_date")
-    overlap = (
-        (F.col("a_former") == F.col("b_former")) & (a_key < b_key)
+    overlap = (  # an inverted interval holds no day, so it shares none
+        (F.col("a_start_date") <= F.col("a_end_date")) & (F.col("b_start_date") <= F.col("b_end_date"))
+        & (F.col("a_former") == F.col("b_former")) & (a_key < b_key)
         & (F.col("a_start_date") <= F.col("b_end_date")) & (F.col("b_start_date") <= F.col("a_end_date"))
     )
     pairs = a.join(b, overlap, "inner").select(
@@ -481,9 +481,16 @@ def confederation_summary(participants: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns, over the
-# raw tables. Tests compare the reports with it.
-_W = "WITH" + _CTES
+# Reference SQL (DuckDB dialect) stating what each report returns, over views of the
+# Silver and Gold tables. Tests compare the reports with it.
+_W = """
+WITH side_rows AS (
+  SELECT match_id, date, year, decade, is_world_cup, country, neutral, unnest([
+    {'team': home_team, 'opponent': away_team, 'side': 'home', 'side_order': 0,
+     'goals_for': home_score, 'goals_against': away_score, 'result': result_home},
+    {'team': away_team, 'opponent': home_team, 'side': 'away', 'side_order': 1,
+     'goals_for': away_score, 'goals_against': home_score, 'result': result_away}], recursive := true)
+  FROM silver_matches WHERE result_home IS NOT NULL)"""
 
 HEAD_TO_HEAD_SQL = _W + """,
 h2h_rows AS (
@@ -869,13 +876,6 @@ SELECT CAST(floor(year(date) / 10) * 10 AS INTEGER) AS decade, count(*) AS shoot
        count_if(coalesce(winner = first_shooter, false)) / count(*) AS first_win_rate
 FROM fs WHERE first_shooter = home OR first_shooter = away GROUP BY 1"""
 
-ORPHAN_SHOOTOUTS_SQL = _W + """,
-so AS (
-  SELECT date, home_team, away_team, winner, count(*) AS raw_rows FROM s_canon
-  WHERE date >= DATE '1930-01-01' GROUP BY date, home_team, away_team, winner
-)
-SELECT * FROM so WHERE NOT EXISTS (
-  SELECT 1 FROM kept k WHERE k.date = so.date AND k.home_team = so.home_team AND k.away_team = so.away_team)"""
 
 VALIDATE_FORMER_NAMES_SQL = """
 WITH f AS (SELECT DISTINCT * FROM former_names)
@@ -884,7 +884,8 @@ FROM f WHERE start_date IS NULL OR end_date IS NULL
 UNION ALL SELECT 'inverted', former, current, start_date, end_date, NULL FROM f WHERE start_date > end_date
 UNION ALL SELECT 'overlap', a.former, a.current, a.start_date, a.end_date, b.current
 FROM f a JOIN f b ON a.former = b.former AND (a.current, a.start_date, a.end_date) < (b.current, b.start_date, b.end_date)
- AND a.start_date <= b.end_date AND b.start_date <= a.end_date
+ AND greatest(a.start_date, b.start_date) <= least(a.end_date, b.end_date)
+ AND a.start_date <= a.end_date AND b.start_date <= b.end_date
 UNION ALL SELECT 'self', former, current, start_date, end_date, NULL FROM f WHERE former = current"""
 
 

@@ -44,14 +44,14 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def raw_stream(spark: SparkSession, landing_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Files named ``{name}*.parquet`` in ``landing_dir`` as a stream with the declared schema."""
-    sample = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(landing_dir)
+    """``{name}*.parquet`` in ``landing_dir``, files or folders of part files, as a stream with the declared schema."""
+    arriving = f"{landing_dir}/{name}*.parquet"
+    sample = spark.read.parquet(arriving)
     validate_schema(name, sample.schema)
     return (
         spark.readStream.schema(BRONZE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
+        .parquet(arriving)
     )
 
 
