@@ -16,6 +16,7 @@ from touchline import schemas as S
 from touchline.operators.quality import gate, review, run_time
 from touchline.operators.tables import Lakehouse, classify_changes
 from touchline.plans.layers import Layers
+from touchline.plans.master import build_match_master
 from touchline.plans.quality import silver_suite
 from touchline.plans.refresh import REFRESH_ORDER, Warehouse
 from touchline.plans.silver import MATCH_COLUMNS, build_silver_matches
@@ -38,6 +39,19 @@ def silver_matches(spark: SparkSession, source_dir: str, lakehouse: Lakehouse |
     return wh.read(S.SILVER_MATCHES)
 
 
+def match_master(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    """Write the match master once its keys are known not to repeat; a repeated run leaves the same rows."""
+    wh = _warehouse(spark, source_dir, "match-master", lakehouse)
+    wh.build_name_map()
+    b = wh.bronze
+    matches = build_match_master(b.result_reports, wh.read(S.NAME_MAP), b.shootouts, b.former_names).checkpoint(eager=True)
+    repeated = matches.groupBy("match_id").count().where("count > 1").limit(5).collect()
+    if repeated:
+        raise ValueError(f"match keys repeat, nothing was written: {[r['match_id'] for r in repeated]}")
+    wh.lh.merge_sync(S.MATCH_MASTER, matches)
+    return wh.read(S.MATCH_MASTER)
+
+
 def silver_goals(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     wh = _warehouse(spark, source_dir, "silver-goals", lakehouse)
     wh.build_name_map()

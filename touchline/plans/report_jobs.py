@@ -1,12 +1,13 @@
-"""Runnable reports: each takes ``(spark, source_dir)``, derives the clean layers it
-needs from the raw tables in ``source_dir`` and returns the report."""
+"""Runnable reports: each takes ``(spark, source_dir)``, and returns the report. Given a
+``Lakehouse`` too, it reads the stored Silver and Gold tables; else it derives what it needs from the raw ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.operators.tables import Lakehouse
+from touchline.plans import forecasts as C
+from touchline.plans import master as M
 from touchline.plans import networks as N
 from touchline.plans import profiling as P
 from touchline.plans import reports as R
@@ -15,150 +16,150 @@ from touchline.schemas import ACCEPTED, QUARANTINE
 from touchline.plans.silver import parsed_matches
 
 
-def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.head_to_head(Layers(spark, source_dir).silver_matches)
+def head_to_head(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.head_to_head(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def most_frequent_pairings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.most_frequent_pairings(R.head_to_head(Layers(spark, source_dir).silver_matches))
+def most_frequent_pairings(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.most_frequent_pairings(R.head_to_head(Layers(spark, source_dir, lakehouse).silver_matches))
 
 
-def team_decade_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.team_decade_summary(Layers(spark, source_dir).silver_matches)
+def team_decade_summary(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.team_decade_summary(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def home_advantage_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.home_advantage_by_decade(Layers(spark, source_dir).silver_matches)
+def home_advantage_by_decade(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.home_advantage_by_decade(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def cumulative_goals_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.cumulative_goals_by_year(Layers(spark, source_dir).silver_matches)
+def cumulative_goals_by_year(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.cumulative_goals_by_year(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def host_country_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.host_country_performance(Layers(spark, source_dir).silver_matches)
+def host_country_performance(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.host_country_performance(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def team_year_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.team_year_rank(Layers(spark, source_dir).silver_matches)
+def team_year_rank(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.team_year_rank(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def new_teams_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.new_teams_by_decade(Layers(spark, source_dir).team_stats)
+def new_teams_by_decade(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.new_teams_by_decade(Layers(spark, source_dir, lakehouse).team_stats)
 
 
-def world_cup_appearance_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.world_cup_appearance_ranking(Layers(spark, source_dir).team_stats)
+def world_cup_appearance_ranking(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.world_cup_appearance_ranking(Layers(spark, source_dir, lakehouse).team_stats)
 
 
-def rest_days_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.rest_days_summary(Layers(spark, source_dir).silver_matches)
+def rest_days_summary(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.rest_days_summary(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def tournament_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.tournament_summary(Layers(spark, source_dir).silver_matches)
+def tournament_summary(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.tournament_summary(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def world_cup_edition_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.world_cup_edition_summary(Layers(spark, source_dir).world_cup_fact)
+def world_cup_edition_summary(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.world_cup_edition_summary(Layers(spark, source_dir, lakehouse).world_cup_fact)
 
 
-def venue_country_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.venue_country_summary(Layers(spark, source_dir).silver_matches)
+def venue_country_summary(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.venue_country_summary(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def highest_scoring_matches(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.highest_scoring_matches(Layers(spark, source_dir).silver_matches)
+def highest_scoring_matches(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.highest_scoring_matches(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def biggest_wins_per_decade(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.biggest_wins_per_decade(Layers(spark, source_dir).silver_matches)
+def biggest_wins_per_decade(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.biggest_wins_per_decade(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def unplayed_fixtures(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.unplayed_fixtures(Layers(spark, source_dir).silver_matches)
+def unplayed_fixtures(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.unplayed_fixtures(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def duplicate_match_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.duplicate_match_keys(Layers(spark, source_dir).silver_matches)
+def duplicate_match_keys(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.duplicate_match_keys(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def shootout_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.shootout_records(Layers(spark, source_dir).silver_matches)
+def shootout_records(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.shootout_records(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def first_shooter_advantage(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers(spark, source_dir)
+def first_shooter_advantage(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    layers = Layers(spark, source_dir, lakehouse)
     return R.first_shooter_advantage(layers.bronze.shootouts, layers.name_map)
 
 
-def orphan_shootouts(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers(spark, source_dir)
+def orphan_shootouts(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    layers = Layers(spark, source_dir, lakehouse)
     b = layers.bronze
     return R.orphan_shootouts(b.shootouts, layers.name_map, parsed_matches(b.results, layers.name_map))
 
 
-def scorer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.scorer_totals(Layers(spark, source_dir).silver_goals)
+def scorer_totals(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.scorer_totals(Layers(spark, source_dir, lakehouse).silver_goals)
 
 
-def top_scorers_per_team(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.top_scorers_per_team(R.scorer_totals(Layers(spark, source_dir).silver_goals))
+def top_scorers_per_team(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.top_scorers_per_team(R.scorer_totals(Layers(spark, source_dir, lakehouse).silver_goals))
 
 
-def hat_tricks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.hat_tricks(Layers(spark, source_dir).silver_goals)
+def hat_tricks(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.hat_tricks(Layers(spark, source_dir, lakehouse).silver_goals)
 
 
-def goal_minute_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.goal_minute_histogram(Layers(spark, source_dir).silver_goals)
+def goal_minute_histogram(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.goal_minute_histogram(Layers(spark, source_dir, lakehouse).silver_goals)
 
 
-def goal_type_rates_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.goal_type_rates_by_decade(Layers(spark, source_dir).silver_goals)
+def goal_type_rates_by_decade(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.goal_type_rates_by_decade(Layers(spark, source_dir, lakehouse).silver_goals)
 
 
-def goals_vs_score_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers(spark, source_dir)
+def goals_vs_score_check(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    layers = Layers(spark, source_dir, lakehouse)
     return R.goals_vs_score_check(layers.silver_matches, layers.silver_goals)
 
 
-def orphan_goals(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers(spark, source_dir)
+def orphan_goals(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    layers = Layers(spark, source_dir, lakehouse)
     return R.orphan_goals(layers.silver_goals, layers.silver_matches)
 
 
-def goal_team_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.goal_team_mismatch(Layers(spark, source_dir).silver_goals)
+def goal_team_mismatch(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.goal_team_mismatch(Layers(spark, source_dir, lakehouse).silver_goals)
 
 
-def name_casing_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.name_casing_variants(Layers(spark, source_dir).name_map)
+def name_casing_variants(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.name_casing_variants(Layers(spark, source_dir, lakehouse).name_map)
 
 
-def former_name_leftovers(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers(spark, source_dir)
+def former_name_leftovers(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    layers = Layers(spark, source_dir, lakehouse)
     return R.former_name_leftovers(layers.silver_matches, layers.bronze.former_names)
 
 
-def team_name_periods(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.team_name_periods(Layers(spark, source_dir).bronze.former_names)
+def team_name_periods(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.team_name_periods(Layers(spark, source_dir, lakehouse).bronze.former_names)
 
 
-def validate_former_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.validate_former_names(Layers(spark, source_dir).bronze.former_names)
+def validate_former_names(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.validate_former_names(Layers(spark, source_dir, lakehouse).bronze.former_names)
 
 
-def group_strength_2026(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.group_strength_2026(Layers(spark, source_dir).participants)
+def group_strength_2026(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.group_strength_2026(Layers(spark, source_dir, lakehouse).participants)
 
 
-def confederation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.confederation_summary(Layers(spark, source_dir).participants)
+def confederation_summary(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.confederation_summary(Layers(spark, source_dir, lakehouse).participants)
 
 
-def profile_raw_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers(spark, source_dir)
+def profile_raw_results(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    layers = Layers(spark, source_dir, lakehouse)
     return P.profile_raw_results(layers.bronze.results, layers.name_map)
 
 
@@ -171,71 +172,94 @@ def quarantine_bad_results(spark: SparkSession, source_dir: str, lakehouse: Lake
     return lh.read(QUARANTINE)
 
 
-def longest_unbeaten_streak(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.longest_unbeaten_streak(Layers(spark, source_dir).silver_matches)
+def longest_unbeaten_streak(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.longest_unbeaten_streak(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def current_streak(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.team_current_streak(Layers(spark, source_dir).silver_matches)
+def current_streak(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.team_current_streak(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def rolling_form(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.rolling_form(Layers(spark, source_dir).silver_matches)
+def rolling_form(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.rolling_form(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def approx_distinct_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.approx_distinct_scorers(Layers(spark, source_dir).silver_goals)
+def approx_distinct_scorers(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.approx_distinct_scorers(Layers(spark, source_dir, lakehouse).silver_goals)
 
 
-def approx_goal_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.approx_goal_quantiles(Layers(spark, source_dir).silver_matches)
+def approx_goal_quantiles(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.approx_goal_quantiles(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def frequent_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.frequent_scorers(Layers(spark, source_dir).silver_goals)
+def frequent_scorers(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.frequent_scorers(Layers(spark, source_dir, lakehouse).silver_goals)
 
 
-def stratified_match_sample(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    return R.stratified_match_sample(Layers(spark, source_dir).silver_matches, seed)
+def stratified_match_sample(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None, seed: int = 42) -> DataFrame:
+    return R.stratified_match_sample(Layers(spark, source_dir, lakehouse).silver_matches, seed)
 
 
-def scorer_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.scorer_name_variants(Layers(spark, source_dir).silver_goals)
+def scorer_name_variants(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.scorer_name_variants(Layers(spark, source_dir, lakehouse).silver_goals)
 
 
-def opponent_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.opponent_components(Layers(spark, source_dir).silver_matches)
+def opponent_components(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return N.opponent_components(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def rename_chains(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.rename_chains(Layers(spark, source_dir).bronze.former_names)
+def rename_chains(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return N.rename_chains(Layers(spark, source_dir, lakehouse).bronze.former_names)
 
 
-def team_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.team_pagerank(spark, Layers(spark, source_dir).silver_matches)
+def team_pagerank(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return N.team_pagerank(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def massey_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.massey_ratings(spark, Layers(spark, source_dir).silver_matches)
+def massey_ratings(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return N.massey_ratings(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def goal_rate_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.goal_rate_model(spark, Layers(spark, source_dir).silver_matches)
+def goal_rate_model(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return N.goal_rate_model(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def outcome_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.outcome_model(spark, Layers(spark, source_dir).silver_matches)
+def outcome_model(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return N.outcome_model(spark, Layers(spark, source_dir, lakehouse).silver_matches)
 
 
-def resolve_score_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Arrival order is the raw file and row position of each report."""
-    layers = Layers(spark, source_dir)
-    raw = layers.bronze.results.select(
-        "*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")
-    )
-    return R.resolve_score_corrections(raw, layers.name_map)
+def resolve_score_corrections(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return M.resolve_score_corrections(Layers(spark, source_dir, lakehouse).bronze.result_reports)
 
 
-def resolve_roster_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers(spark, source_dir)
+def resolve_roster_names(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    layers = Layers(spark, source_dir, lakehouse)
     return R.resolve_roster_names(layers.roster, layers.team_stats)
+
+
+def world_cup_top_scorers(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    layers = Layers(spark, source_dir, lakehouse)
+    return R.world_cup_top_scorers(layers.silver_goals, layers.world_cup_fact)
+
+
+def world_cup_progression(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return R.world_cup_progression(Layers(spark, source_dir, lakehouse).team_editions)
+
+
+def comebacks(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    layers = Layers(spark, source_dir, lakehouse)
+    return R.comebacks(layers.silver_matches, layers.silver_goals)
+
+
+def match_features(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return C.build_match_features(Layers(spark, source_dir, lakehouse).silver_matches)
+
+
+def forecast_2026_fixtures(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    layers = Layers(spark, source_dir, lakehouse)
+    return C.forecast_fixtures(layers.world_cup_fact, layers.team_stats, layers.silver_matches)
+
+
+def backtest_world_cup_forecasts(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    matches = Layers(spark, source_dir, lakehouse).silver_matches
+    return C.backtest_forecasts(C.build_match_features(matches), matches)

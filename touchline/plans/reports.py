@@ -8,6 +8,8 @@ so none of them funnels rows through a single task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,6 @@ from touchline.functions.text import fold_name
 from touchline.operators.sequences import current_streak, longest_runs, rolling_rate
 from touchline.operators.sketches import approx_distinct, approx_quantiles, bernoulli_sample, heavy_hitters
 from touchline.operators.stats import outcome_counts, played, played_side_rows, score_totals, side_rows
-from touchline.plans.silver import keep_from_year, type_match_rows
 
 
 def _scored(goals: DataFrame) -> DataFrame:
@@ -833,32 +834,6 @@ SELECT date, count(*) AS goals, count_if(penalty) AS penalties, count_if(own_goa
 FROM silver_goals GROUP BY date"""
 
 
-# --- corrections ------------------------------------------------------------
-
-def resolve_score_corrections(results_with_position: DataFrame, name_map: DataFrame) -> DataFrame:
-    """Parsed matches where a match reported again with another score keeps only its latest report.
-
-    A match is (date, home_team, away_team) after name repair and parsing;
-    arrival order is (file, row position) of the raw report. The latest
-    arriving score version per match is found with one aggregation of a
-    struct maximum (no per-match sort), then joined back. ``versions``
-    counts the distinct score pairs reported for the match.
-    """
-    keys = ["date", "home_team", "away_team"]
-    raw = results_with_position
-    mapped = apply_name_map(raw, name_map, ["home_team", "away_team"])
-    parsed = type_match_rows(keep_from_year(mapped), ("__file", "__row")).withColumn(
-        "__pos", F.struct(F.col("__file"), F.col("__row")))
-    latest = parsed.groupBy(*keys).agg(
-        F.max(F.struct("__pos", "home_score", "away_score")).alias("__last"),
-        F.count_distinct(F.struct("home_score", "away_score")).alias("versions"),
-    )
-    j = parsed.join(latest, keys)
-    keep = F.col("home_score").eqNullSafe(F.col("__last.home_score")) & F.col("away_score").eqNullSafe(
-        F.col("__last.away_score"))
-    return j.where(keep).select(*keys, "home_score", "away_score", "tournament_clean", "city", "country", "neutral",
-                                "versions").distinct()
-
 FIRST_SHOOTER_ADVANTAGE_SQL = _W + """,
 fs AS (
   SELECT s.date, coalesce(mh.canonical_name, trim(s.home_team, ' ')) AS home,
@@ -891,50 +866,81 @@ UNION ALL SELECT 'self', former, current, start_date, end_date, NULL FROM f WHER
 
 # --- roster name resolution -------------------------------------------------
 
-def resolve_roster_names(roster: DataFrame, stats: DataFrame) -> DataFrame:
+def resolve_roster_names(roster: DataFrame, stats: DataFrame, least_score: float = 0.5) -> DataFrame:
     """Best history team for each roster spelling that has no exact match.
 
-    Both sides are folded (case, accents, spacing) and split into words.
-    Candidates are history teams sharing at least one folded word, or the
-    same folded name, found with equi-joins on the word (no pairing of every
-    roster team with every history team). Each candidate is scored by word
-    overlap (Jaccard) and, to break ties, by edit distance of the folded
-    names; the best candidate wins. A second equi-join on the folded name
-    without spaces catches spacing variants. ``method`` is 'folded' when the
-    folded names agree apart from spaces, 'words' otherwise, and 'none'
-    without any candidate.
+    Names are folded (case, accents, spacing). ``method`` is 'folded' where they then agree
+    apart from spaces. Otherwise names are compared by their words, where a word weighs the
+    more, the fewer history teams carry it: the score is the weight of the words shared, divided by that
+    of the words of either name. From ``least_score`` on the best team is named ('words'), so one
+    common word isn't enough; below it, or without a shared word, there is none ('none').
     """
-    history = stats.select(F.col("team").alias("cand")).distinct()
-    unmatched = roster.select("team").distinct().join(history, F.col("team") == F.col("cand"), "left_anti")
-
-    def words(df: DataFrame, col: str, prefix: str) -> DataFrame:
-        folded = fold_name(F.col(col))
-        return df.select(col, folded.alias(f"{prefix}_folded"),
-                         F.array_distinct(F.split(folded, " ")).alias(f"{prefix}_words"))
-
-    r = words(unmatched, "team", "r")
-    h = words(history, "cand", "h")
-    r_tok = r.select("team", F.explode("r_words").alias("w"))
-    h_tok = h.select("cand", F.explode("h_words").alias("w"))
-    by_word = r_tok.join(h_tok, "w").select("team", "cand")
-    by_compact = r.select("team", F.regexp_replace("r_folded", " ", "").alias("k")).join(
-        h.select("cand", F.regexp_replace("h_folded", " ", "").alias("k")), "k")
-    pairs = by_word.unionByName(by_compact.select("team", "cand")).distinct()
-    scored = pairs.join(r, "team").join(h, "cand").select(
-        "team", "cand",
-        (F.size(F.array_intersect("r_words", "h_words")) / F.size(F.array_union("r_words", "h_words")))
-        .alias("jaccard"),
-        F.levenshtein("r_folded", "h_folded").alias("edits"),
-        (F.regexp_replace("r_folded", " ", "") == F.regexp_replace("h_folded", " ", "")).alias("same_folded"),
-    )
-    best = scored.groupBy("team").agg(
-        F.max(F.struct(F.col("same_folded"), F.col("jaccard"), (-F.col("edits")).alias("neg_edits"),
-                       F.col("cand"))).alias("b")
-    )
-    return unmatched.select("team").join(best, "team", "left").select(
+    history = stats.select("team").distinct()
+    unmatched = roster.select("team").where(F.col("team").isNotNull()).distinct().join(history, "team", "left_anti")
+    compact = F.regexp_replace(fold_name(F.col("team")), " ", "")
+    same = unmatched.select("team", compact.alias("key")).join(
+        history.select(F.col("team").alias("candidate"), compact.alias("key")), "key").groupBy("team").agg(F.min("candidate").alias("same"))
+
+    word = F.explode(F.array_distinct(F.split(fold_name(F.col("team")), " "))).alias("word")
+    known = history.select(F.col("team").alias("candidate"), word)
+    teams = history.count()
+    weights = known.groupBy("word").agg(F.log1p(F.lit(float(teams)) / F.count(F.lit(1))).alias("weight"))
+    known = known.join(weights, "word")
+    asked = unmatched.select("team", word).join(weights, "word", "left").fillna(math.log1p(teams), "weight")
+    shared = asked.join(known.select("candidate", "word"), "word").groupBy("team", "candidate").agg(F.sum("weight").alias("shared"))
+    total = shared.join(asked.groupBy("team").agg(F.sum("weight").alias("asked")), "team").join(
+        known.groupBy("candidate").agg(F.sum("weight").alias("known")), "candidate")
+    scored = total.select("team", "candidate", (F.col("shared") / (F.col("asked") + F.col("known") - F.col("shared"))).alias("score"))
+    best = scored.where(F.col("score") >= least_score).groupBy("team").agg(
+        F.min(F.struct((-F.col("score")).alias("minus"), "candidate")).alias("best"))
+    return unmatched.join(same, "team", "left").join(best, "team", "left").select(
         "team",
-        F.col("b.cand").alias("resolved_team"),
-        F.when(F.col("b.same_folded"), "folded").when(F.col("b").isNotNull(), "words").otherwise("none")
-        .alias("method"),
-        F.col("b.jaccard").cast("double").alias("score"),
-    )
+        F.coalesce("same", "best.candidate").alias("resolved_team"),
+        F.when(F.col("same").isNotNull(), "folded").when(F.col("best").isNotNull(), "words").otherwise("none").alias("method"),
+        F.when(F.col("same").isNotNull(), 1.0).otherwise(-F.col("best.minus")).alias("score"),
+    )
+
+
+# --- World Cups and comebacks -----------------------------------------------
+
+def world_cup_top_scorers(goals: DataFrame, world_cup_fact: DataFrame) -> DataFrame:
+    """Scorers of every World Cup edition; a goal counts once, however many match rows it meets."""
+    match = ["date", "home_team", "away_team"]
+    scored = _scored(goals).join(world_cup_fact.select(*match).distinct(), match, "left_semi")
+    totals = scored.groupBy("year", "scorer", "team").agg(
+        F.count(F.lit(1)).alias("goals"), count_where(F.col("penalty")).alias("penalties"), F.count_distinct(*match).alias("matches"))
+    return competition_rank(totals, "goals", by=["year"]).select("year", "scorer", "team", "goals", "penalties", "matches", "rank")
+
+
+def world_cup_progression(team_editions: DataFrame) -> DataFrame:
+    """Each team's results at a World Cup next to those at the last one it played."""
+    year = Window.orderBy("wc_year")  # one row per edition
+    numbered = team_editions.select("wc_year").distinct().withColumn("number", F.row_number().over(year))
+    rates = team_editions.join(numbered, "wc_year").select(
+        "team", "wc_year", "number", ratio(F.col("wins"), F.col("matches_played")).alias("win_rate"),
+        ratio(F.col("goal_difference"), F.col("matches_played")).alias("goals_per_match_diff"))
+    last = Window.partitionBy("team").orderBy("wc_year")
+    return rates.select(
+        "team", "wc_year", "win_rate", "goals_per_match_diff", F.lag("wc_year").over(last).alias("previous_year"),
+        (F.col("number") - F.lag("number").over(last) - 1).cast("bigint").alias("editions_missed"),
+        (F.col("win_rate") - F.lag("win_rate").over(last)).alias("win_rate_change"),
+        (F.col("goals_per_match_diff") - F.lag("goals_per_match_diff").over(last)).alias("goal_diff_change"))
+
+
+def comebacks(matches: DataFrame, goals: DataFrame) -> DataFrame:
+    """Teams that were behind after some minute and did not lose, in matches whose goals are all recorded with their minute."""
+    key = ["date", "home_team", "away_team"]
+    agreeing = goals_vs_score_check(matches, goals).where("agrees").select("match_id").distinct()
+    played_ = matches.join(agreeing, "match_id", "left_semi").select("match_id", *key, "result_home").distinct()
+    minutes = goals.groupBy(*key, "minute").agg(
+        count_where(F.col("team") == F.col("home_team")).alias("home"), count_where(F.col("team") == F.col("away_team")).alias("away"))
+    untimed = goals.where(F.col("minute").isNull()).select(*key).distinct()
+    rows = played_.join(minutes, key).join(untimed, key, "left_anti")
+    sofar, order = (w := Window.partitionBy("match_id").orderBy("minute")).rowsBetween(Window.unboundedPreceding, 0), w
+    course = rows.withColumn("lead", F.sum(F.col("home") - F.col("away")).over(sofar)).withColumn("next", F.lead("minute").over(order))
+    sides = course.select("match_id", "date", "minute", "next", F.inline(F.array(
+        F.struct(F.col("home_team").alias("team"), F.col("away_team").alias("opponent"), F.col("result_home").alias("result"), (-F.col("lead")).alias("behind")),
+        F.struct(F.col("away_team").alias("team"), F.col("home_team").alias("opponent"),
+                 F.when(F.col("result_home") == WIN, LOSS).when(F.col("result_home") == LOSS, WIN).otherwise(DRAW).alias("result"), F.col("lead").alias("behind")))))
+    return sides.where((F.col("behind") > 0) & (F.col("result") != LOSS)).groupBy("match_id", "date", "team", "opponent", "result").agg(
+        F.max("behind").cast("int").alias("deficit"), F.max("next").alias("level_minute"))

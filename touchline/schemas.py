@@ -150,6 +150,11 @@ SILVER_MATCHES = spec(
     "Clean match results from 1930 onwards, one row per deduplicated report, keyed by match_id.",
     MATCH_COLUMNS,
 )
+MATCH_MASTER = spec(
+    "silver", "match_master", ("match_id",),
+    "Every real match once, with its latest reported score, keyed by match_id.",
+    MATCH_COLUMNS,
+)
 SILVER_GOALS = spec(
     "silver", "silver_goalscorers", ("goal_id",),
     "Clean goal events from 1930 onwards with canonical current team names, keyed by goal_id.",

@@ -35,6 +35,9 @@ BRONZE_SCHEMAS: dict[str, T.StructType] = {
 
 BRONZE_TABLES = tuple(BRONZE_SCHEMAS)
 
+#: The log behind ``results``: every report of a match under its arrival number.
+BRONZE_SCHEMAS["result_reports"] = T.StructType([T.StructField("report_id", L, True), *BRONZE_SCHEMAS["results"].fields])
+
 
 class SourceSchemaError(ValueError):
     """A raw source whose columns or types differ from its declared schema."""
@@ -82,6 +85,10 @@ class Bronze:
     def results(self) -> DataFrame:
         return self.table("results")
 
+    @property
+    def result_reports(self) -> DataFrame:
+        return self.table("result_reports")
+
     @property
     def goalscorers(self) -> DataFrame:
         return self.table("goalscorers")
