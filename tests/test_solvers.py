@@ -45,7 +45,8 @@ def test_least_squares_ratings_sum_to_zero_in_each_component(spark):
 def test_poisson_strengths_are_the_optimum(spark):
     cells = [("A", "B", 1, 3, 7), ("B", "A", 0, 3, 2), ("A", "C", 0, 2, 3), ("C", "A", 1, 2, 1), ("B", "C", 1, 4, 5),
              ("C", "B", 0, 4, 4), ("X", "Y", 0, 1, 0), ("Y", "X", 1, 1, 9)]
-    fit = {r.team: r for r in poisson_strengths(spark.createDataFrame(cells, "att string, dfn string, home int, n long, g long")).collect()}
+    df = spark.createDataFrame(cells, "att string, dfn string, home int, n long, g long")
+    fit = {r.team: r for r in poisson_strengths(spark, df).collect()}
     c, h = fit["A"].intercept, fit["A"].home_adv
     slope = {"c": 0.0, "h": 0.0} | {("a", t): r.attack for t, r in fit.items()} | {("d", t): r.defence for t, r in fit.items()}
     for att, dfn, home, n, g in cells:
@@ -79,3 +80,16 @@ def test_each_copy_of_a_row_has_its_own_draw(spark):
     kept = bernoulli_sample(copies, 0.01, seed=1).count()
     assert 300 < kept < 500 and kept == bernoulli_sample(copies.repartition(3), 0.01, seed=1).count()
     assert bernoulli_sample(copies.limit(7), 1.0, seed=1).count() == 7
+
+
+def test_poisson_fit_agrees_locally_and_distributed(spark):
+    # Made-up goal cells: (attacker, defender, home flag, matches, goals).
+    cells = spark.createDataFrame(
+        [("A", "B", 1, 3, 7), ("B", "A", 0, 3, 2), ("A", "C", 0, 2, 3), ("C", "A", 1, 2, 1), ("B", "C", 1, 4, 5),
+         ("C", "B", 0, 4, 4), ("A", "B", 0, 1, 0), ("B", "A", 0, 1, 1)],
+        "att string, dfn string, home int, n long, g long")
+    local = {r.team: r for r in poisson_strengths(spark, cells).collect()}
+    dist = {r.team: r for r in poisson_strengths(spark, cells, local_limit=0).collect()}
+    for t in local:
+        assert abs(local[t].attack - dist[t].attack) < 1e-5 and abs(local[t].defence - dist[t].defence) < 1e-5
+        assert abs(local[t].intercept - dist[t].intercept) < 1e-5 and abs(local[t].home_adv - dist[t].home_adv) < 1e-5
