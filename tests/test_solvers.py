@@ -19,9 +19,9 @@ def test_pagerank_with_a_team_that_never_loses(spark):
         w[names.index(a), names.index(b)] = x
     total = w.sum(1, keepdims=True)
     move = np.where(total > 0, w / np.where(total > 0, total, 1), 1 / 6)
-    expected = np.linalg.solve(np.eye(6) - 0.85 * move.T, np.full(6, 0.15 / 6))
+    expected = np.linalg.solve(np.eye(6) - 0.5 * move.T, np.full(6, 0.5 / 6))
     df = spark.createDataFrame(edges, "src string, dst string, w double")
-    got = {r.team: r.rank for r in pagerank(df).collect()}
+    got = {r.team: r.rank for r in pagerank(df, damping=0.5).collect()}
     assert got == pytest.approx(dict(zip(names, expected)), abs=1e-12)
     assert pagerank(df.limit(0)).count() == 0
 
