@@ -130,6 +130,18 @@ def test_languages_of_unseen_texts(spark, tokenizer_dir):
     assert [found[i]["named"] for i in (900, 901, 902, 903)] == ["und", "und", "und", "de"] and all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_copies_of_a_text_count_once(spark, tokenizer_dir):
+    """Words are made up; one page makes up nearly all rows of its language."""
+    draw = random.Random(9)
+    texts = [" ".join("".join(draw.choices(["ka", "lo", "mi", "sch", "ein", "ung"], k=2)) for _ in range(12)) for _ in range(401)]
+    once = spark.createDataFrame([(x, "aa") for x in texts], "text string, lang string")
+    copies = spark.range(20_000).selectExpr(f"'{texts[0]}' text", "'aa' lang")
+    pieces = language.read_pieces(f"{tokenizer_dir}/piece_bpe_32k.model")
+    models = [language.fit(x, pieces, texts_per_language=100) for x in (once, once.union(copies))]
+    assert np.allclose(models[0].probability, models[1].probability, rtol=1e-9)
+    assert (models[0].probability[:-1] > 2 * models[0].probability[:-1].min()).sum() > 20
+
+
 def test_word_probability_sums_over_all_segmentations():
     pieces = ("▁", "a", "b", "ab", "▁a", "▁ab", "ba")
     rng = np.random.default_rng(1)

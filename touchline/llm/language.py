@@ -169,16 +169,16 @@ def _normalised(counts: np.ndarray) -> np.ndarray:
 def fit(labelled: DataFrame, pieces: list[str], text: str = "text", lang: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from rows whose text and language are not null.
 
-    About ``texts_per_language`` texts of each language are used, chosen by a hash of the text,
-    so repeated runs agree. Without any labelled row the model knows no language.
+    About ``texts_per_language`` distinct texts of each language are used, chosen by a hash of the
+    text, so repeated runs agree; copies of a text count once. Without any labelled row the model knows no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     languages, names = tuple(sorted(sizes)), tuple(pieces)
     if not languages:
         return LanguageModel(names, (), np.zeros((len(names) + 1, 0)))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
