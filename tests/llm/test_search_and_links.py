@@ -113,6 +113,18 @@ def test_url_rules_and_model(spark):
     assert urls.judge(pages.where("false"), ["org/"], ["bad.com/"]).collect() == []
 
 
+def test_queries_count_in_urls(spark):
+    """Hosts and queries are made up; all URLs have the same path, and only the query tells them apart."""
+    draw = random.Random(7)
+    good, bad = ["library", "museum", "school"], ["casino", "pills", "jackpot"]
+    name = lambda: "".join(draw.choices("abcdefgh", k=6))
+    rows = [(i, f"http://{name()}.{place}/index.php?q={draw.choice(words)}") for i, (place, words) in enumerate([("good.net", good), ("evil.net", bad)] * 200)]
+    rows += [(1000, "http://shop.info/index.php?q=casino"), (1001, "http://shop.info/index.php?q=library"), (1002, "http://shop.info/index.php#jackpot")]
+    found = {r["page_id"]: r for r in urls.judge(spark.createDataFrame(rows, "page_id long, url string"), ["good.net/"], ["evil.net/"]).collect()}
+    assert [found[i]["verdict"] for i in (1000, 1001, 1002)] == ["block", "allow", "block"]
+    assert {(found[i]["host"], found[i]["path"]) for i in (1000, 1001, 1002)} == {("shop.info", "/index.php")}
+
+
 def test_languages_of_unseen_texts(spark, tokenizer_dir):
     """Sentences are drawn from short word lists."""
     lists = {

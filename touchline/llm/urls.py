@@ -37,6 +37,13 @@ def path_of(url: str | Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def whole_url(url: str | Column) -> Column:
+    """All of a URL, A-Z in lower case up to the end of its host; empty without ``://``."""
+    url = F.col(url) if isinstance(url, str) else url
+    start, rest = (F.regexp_extract(url, r"^((?s:.*?)://[^/?#]*)((?s:.*))", k) for k in (1, 2))
+    return F.coalesce(F.concat(F.translate(start, UPPER, LOWER), rest), F.lit(""))
+
+
 def match_rule(host: Column, path: Column, rules: list[str]) -> Column:
     """The longest rule (host and path, such as ``example.org/en/``) that fits, or null.
 
@@ -92,15 +99,16 @@ def judge(pages: DataFrame, allow: list[str], block: list[str], key: str = "page
     """A verdict for each row: the key, ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     ``rule`` is the longest rule that fits, else null. Without one, the models decide from
-    ``score``, the length-normalised ratio (null where a rule decided); the threshold lies where
+    ``score``, the length-normalised ratio over the whole URL, its query and fragment included
+    (null where a rule decided); the threshold lies where
     as large a share of the accepted URLs is above it as of the rejected ones below. URLs that
     are null or have no ``://`` have an empty host and path and are allowed, as is everything
     while no URL was accepted or none rejected. Repeated rows are judged each.
     """
     host, path = host_of(url), path_of(url)
-    judged = pages.select(F.col(key), host.alias("host"), path.alias("path")).withColumn("rule", match_rule(F.col("host"), F.col("path"), allow + block))
+    judged = pages.select(F.col(key), host.alias("host"), path.alias("path"), whole_url(url).alias("text")).withColumn("rule", match_rule(F.col("host"), F.col("path"), allow + block))
     judged = judged.withColumn("known", F.when(F.col("rule").isin(block), BLOCK).when(F.col("rule").isNotNull(), ALLOW))
-    texts = judged.select(F.concat("host", "path").alias("text"), "known").groupBy("text", "known").agg(F.count("*").alias("n")).where("text != ''")
+    texts = judged.groupBy("text", "known").agg(F.count("*").alias("n")).where("text != ''")
     counted = _grams(texts).groupBy("gram").agg(
         F.sum(F.when(F.col("known") == ALLOW, F.col("n")).otherwise(0)).alias("good"),
         F.sum(F.when(F.col("known") == BLOCK, F.col("n")).otherwise(0)).alias("bad"),
@@ -115,6 +123,6 @@ def judge(pages: DataFrame, allow: list[str], block: list[str], key: str = "page
     threshold = next(((a + b) / 2 for a, b in zip(reversed(good), bad) if a <= b), None) if good and bad else None
     learnt = F.when(F.col("score") > F.lit(threshold), BLOCK).otherwise(ALLOW)
     open_scores = scores.where("known is null").select(F.col("text").alias("scored"), "score")
-    text = F.when(F.col("rule").isNull(), F.concat("host", "path"))
+    text = F.when(F.col("rule").isNull(), F.col("text"))
     out = judged.join(open_scores, text == F.col("scored"), "left")
     return out.select(key, "host", "path", "rule", F.coalesce("known", learnt).alias("verdict"), "score")
