@@ -30,6 +30,17 @@ def test_lines_go_before_documents():
     assert not quality.assess_text(f"{menu}\n{menu} x\n{menu} y\nFine.")[6]
 
 
+def test_prose_with_words_of_notices_stays():
+    for line in (
+        "In April we spread more seed over the lower field, and the birds came.", "It was a dialog in tones that nobody in the room had heard before.",
+        "Those who read more than one paper a day knew about the flood by noon.",
+    ):
+        *_, kept, _, text = quality.assess_text(line)
+        assert kept and text == line
+    for line in ("Click here to read more.", "We use cookies. Accept cookies?", "© Example Ltd. All rights reserved.", "Privacy policy and terms of use apply."):
+        assert quality.line_fails(line.encode(), line.encode().split())
+
+
 def test_known_credentials(documents):
     model = secrets.fit(documents)
     patterns = {

@@ -23,13 +23,14 @@ MOST_REPEATED = 20
 SHORT_LINE = 5
 
 SYMBOLS = b"[#*$%&|<>]"
-#: Phrases of notices around a text.
+#: Phrases of notices around a text. A line is a notice if more than this percent of its words are in such phrases.
+MOST_BOILERPLATE = 40
 BOILERPLATE = (
     b"accept cookies", b"all rights reserved", b"click here", b"cookie policy", b"enable javascript", b"log in to",
     b"privacy policy", b"read more", b"sign up for", b"skip to content", b"subscribe to our", b"terms of use", b"we use cookies",
 )
 
-_boilerplate = re.compile(b"|".join(BOILERPLATE))
+_boilerplate = re.compile(rb"\b(?:" + b"|".join(BOILERPLATE) + rb")\b")
 _closing = re.compile("[.!?…:;。！？][\"'”’»)\\]]*$".encode())
 _spaces = str.maketrans("", "", " \t\n\v\f\r")
 _not_symbols = bytes(set(range(256)) - set(b"#*$%&|<>"))
@@ -76,7 +77,7 @@ def line_fails(line: bytes, words: list[bytes]) -> bool:
         return True
     if n >= SHORT_LINE and 2 * len(line.translate(None, _upper)) > len(line.translate(None, _letters)) + 10:  # shouting
         return True
-    return n < 40 and _boilerplate.search(line.lower()) is not None
+    return n < 40 and 100 * sum(len(x.split()) for x in _boilerplate.findall(line.lower())) > MOST_BOILERPLATE * n
 
 
 def assess_text(text: str | None) -> tuple:
