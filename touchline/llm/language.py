@@ -36,6 +36,9 @@ WORDS_AT_ONCE = 8_000
 #: Probability of a letter that the vocabulary lacks, and weight of pieces not seen in a language.
 UNKNOWN, SMOOTHING = 1e-7, 0.1
 UNDETERMINED = "und"
+#: A text whose log-probability for each letter is so many times its language's median is in another language.
+#: Of 853 labelled texts none came to more than 1.52; with their language left out of the model nearly all came to over 1.8.
+FOREIGN = 1.6
 
 _letter = re.compile(r"[^\W\d_]")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -166,19 +169,26 @@ def _normalised(counts: np.ndarray) -> np.ndarray:
     return smooth
 
 
+def _sample(labelled: DataFrame, text: str, lang: str, texts_per_language: int) -> tuple[dict[str, int], DataFrame]:
+    """How many distinct texts each language has, and about ``texts_per_language`` of them as ``text`` and ``lang``."""
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    if not sizes:
+        return sizes, rows
+    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))])
+    return sizes, rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
+
+
 def fit(labelled: DataFrame, pieces: list[str], text: str = "text", lang: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from rows whose text and language are not null.
 
     About ``texts_per_language`` distinct texts of each language are used, chosen by a hash of the
     text, so repeated runs agree; copies of a text count once. Without any labelled row the model knows no language.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    sizes, chosen = _sample(labelled, text, lang, texts_per_language)
     languages, names = tuple(sorted(sizes)), tuple(pieces)
     if not languages:
         return LanguageModel(names, (), np.zeros((len(names) + 1, 0)))
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -211,30 +221,50 @@ def fit(labelled: DataFrame, pieces: list[str], text: str = "text", lang: str =
     return LanguageModel(names, languages, probability)
 
 
+def least_likelihood(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang", texts_per_language: int = 2 * TEXTS_PER_LANGUAGE) -> dict[str, float]:
+    """For each language the ``likelihood`` that ``identify`` gives at least to texts in it.
+
+    It follows from the median of the labelled texts. Twice as many are looked at as are learnt
+    from, as those learnt from are a little more likely than others.
+    """
+    _, chosen = _sample(labelled, text, lang, texts_per_language)
+    likelihood = chosen.select("lang", identify("text", model)["likelihood"].alias("likelihood"))
+    medians = likelihood.groupBy("lang").agg(F.percentile_approx("likelihood", 0.5).alias("median")).where("median is not null")
+    return {r["lang"]: FOREIGN * r["median"] for r in medians.collect()}
+
+
 def identify(text: str | Column, model: LanguageModel) -> Column:
-    """The most likely language of a text column and its posterior probability: a struct of ``lang`` and ``score``.
+    """The most likely language of a text column, as a struct of ``lang``, ``score`` and ``likelihood``.
 
-    Null texts, texts without a letter and a model without languages give ``und`` and 0.
-    Of equally likely languages the first by name is taken.
+    ``score`` is the language's posterior probability among those known; ``likelihood`` is the
+    text's log-probability in it for each letter, over words with letters, and so tells texts in
+    no known language. Null texts, texts without a letter and a model without languages give
+    ``und``, 0 and null. Of equally likely languages the first by name is taken.
     """
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, likelihood double")
     def named(texts: pa.Array) -> pa.Array:
-        languages, scores = [], []
+        languages, scores, likelihoods = [], [], []
         for part in _slices(texts):
             index: dict[str, int] = {}
             known = [t is not None and bool(model.languages) and _letter.search(t) is not None for t in part]
             words = [[index.setdefault(w, len(index)) for w in _split(t)] if k else [] for t, k in zip(part, known)]
             each = word_scores(list(index), model)
+            letters = np.array([len(w) + 1 if _letter.search(w) else 0 for w in index], np.int64)
             for k, own in zip(known, words):
                 if not k:
                     languages.append(UNDETERMINED)
                     scores.append(0.0)
+                    likelihoods.append(None)
                     continue
                 total = each[own].sum(axis=0)
-                languages.append(model.languages[int(total.argmax())])
+                best = int(total.argmax())
+                languages.append(model.languages[best])
                 scores.append(float(1 / np.exp(total - total.max()).sum()))
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+                size = letters[own]
+                likelihoods.append(float(each[own, best] @ (size > 0) / size.sum()))
+        columns = [pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(likelihoods, pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "likelihood"])
 
     return named.asNondeterministic()(text)  # else a filter on the result would work it out twice
 
