@@ -93,3 +93,17 @@ def test_longer_names_suppress_shorter_ones(spark):
     rows = spark.createDataFrame(list(notes.items()), "doc_id long, text string")
     found = {r["doc_id"]: r["labels"] for r in licenses.detect(rows).collect()}
     assert found == {1: "gpl,lgpl-2.1", 2: "cc-by-nc", 3: "apache-2.0", 4: "bsd-3-clause,unlicense", 5: ""}
+
+
+def test_joined_versions_and_lists_of_licences(spark):
+    """Notices are made up."""
+    notes = {
+        "This code is licensed under the GPLv3.": "gpl-3.0", "Licensed under the GPLv2 or later": "gpl-2.0", "Released under LGPLv3": "lgpl-3.0",
+        "Distributed under the GNU AGPLv3": "agpl-3.0", "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0,mit",
+        "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR (MIT AND BSD-3-Clause)": "bsd-3-clause,gpl-2.0,mit",
+        "Licensed under the MIT, ISC and Zlib licenses, and nothing else.": "isc,mit,zlib", "Licensed under either MIT or ISC": "isc,mit", "Released under MIT and loved by Apache pilots": "mit",
+        "SPDX-License-Identifier: MIT OR Apache-2.0 OR BSD-3-Clause OR GPL-3.0 OR MPL-2.0 OR ISC OR Zlib": "apache-2.0,bsd-3-clause,gpl-3.0,isc,mit,mpl-2.0,zlib",
+    }
+    rows = spark.createDataFrame(list(enumerate(notes)), "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in licenses.detect(rows).collect()}
+    assert found == dict(enumerate(notes.values()))

@@ -17,17 +17,17 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 
 #: Licences in order of priority: label and how its name reads in lower-case words.
 NAMES = {
-    "agpl-3.0": "(gnu )?affero general public licen[cs]e( agpl)?( v(ersion)?)? ?3( 0)?",
-    "agpl": "(gnu )?affero general public licen[cs]e|gnu agpl|agpl",
-    "lgpl-2.1": "(gnu )?lesser general public licen[cs]e( lgpl)?( v(ersion)?)? ?2 1|lgpl( v)? ?2 1",
-    "lgpl-3.0": "(gnu )?lesser general public licen[cs]e( lgpl)?( v(ersion)?)? ?3( 0)?|lgpl( v)? ?3( 0)?",
-    "lgpl": "(gnu )?(lesser|library) general public licen[cs]e|gnu lgpl|lgpl",
-    "gpl-2.0": "(gnu )?general public licen[cs]e( gpl)?( v(ersion)?)? ?2( 0)?|gpl( v)? ?2( 0)?",
-    "gpl-3.0": "(gnu )?general public licen[cs]e( gpl)?( v(ersion)?)? ?3( 0)?|gpl( v)? ?3( 0)?",
-    "gpl": "(gnu )?general public licen[cs]e|gnu gpl|gpl",
+    "agpl-3.0": "(gnu )?affero general public licen[cs]e( agpl)?( ?v(ersion)?)? ?3( 0)?|(gnu )?agpl( ?v(ersion)?)? ?3( 0)?",
+    "agpl": "(gnu )?affero general public licen[cs]e|(gnu )?agpl(v?[0-9])?",
+    "lgpl-2.1": "(gnu )?lesser general public licen[cs]e( lgpl)?( ?v(ersion)?)? ?2 1|(gnu )?lgpl( ?v(ersion)?)? ?2 1",
+    "lgpl-3.0": "(gnu )?lesser general public licen[cs]e( lgpl)?( ?v(ersion)?)? ?3( 0)?|(gnu )?lgpl( ?v(ersion)?)? ?3( 0)?",
+    "lgpl": "(gnu )?(lesser|library) general public licen[cs]e|(gnu )?lgpl(v?[0-9])?",
+    "gpl-2.0": "(gnu )?general public licen[cs]e( gpl)?( ?v(ersion)?)? ?2( 0)?|(gnu )?gpl( ?v(ersion)?)? ?2( 0)?",
+    "gpl-3.0": "(gnu )?general public licen[cs]e( gpl)?( ?v(ersion)?)? ?3( 0)?|(gnu )?gpl( ?v(ersion)?)? ?3( 0)?",
+    "gpl": "(gnu )?general public licen[cs]e|(gnu )?gpl(v?[0-9])?",
     "gfdl": "(gnu )?free documentation licen[cs]e|gfdl",
-    "apache-2.0": "apache( software)?( licen[cs]e)?( v(ersion)?)? ?2( 0)?",
-    "apache-1.1": "apache( software)?( licen[cs]e)?( v(ersion)?)? ?1 1",
+    "apache-2.0": "apache( software)?( licen[cs]e)?( ?v(ersion)?)? ?2( 0)?",
+    "apache-1.1": "apache( software)?( licen[cs]e)?( ?v(ersion)?)? ?1 1",
     "apache": "apache( software)?( licen[cs]e)?",
     "mit-0": "mit no attribution( licen[cs]e)?|mit 0",
     "mit": "(mit|expat|x11)( x11)?( licen[cs]e)?",
@@ -36,24 +36,24 @@ NAMES = {
     "bsd-2-clause": "(2|two) clause bsd( licen[cs]e)?|bsd 2 clause( licen[cs]e)?|simplified bsd licen[cs]e",
     "0bsd": "zero clause bsd( licen[cs]e)?|0bsd",
     "bsd": "bsd( style)?( licen[cs]e)?",
-    "mpl-2.0": "mozilla public licen[cs]e( v(ersion)?)? ?2( 0)?|mpl( v)? ?2( 0)?",
+    "mpl-2.0": "mozilla public licen[cs]e( ?v(ersion)?)? ?2( 0)?|mpl( ?v(ersion)?)? ?2( 0)?",
     "mpl": "mozilla public licen[cs]e|mpl",
-    "epl-2.0": "eclipse public licen[cs]e( v(ersion)?)? ?2( 0)?|epl( v)? ?2( 0)?",
+    "epl-2.0": "eclipse public licen[cs]e( ?v(ersion)?)? ?2( 0)?|epl( ?v(ersion)?)? ?2( 0)?",
     "epl": "eclipse public licen[cs]e|epl",
     "eupl": "european union public licen[cs]e|eupl",
     "cddl": "common development and distribution licen[cs]e|cddl",
     "cpl": "common public licen[cs]e",
-    "artistic-2.0": "artistic licen[cs]e( v(ersion)?)? ?2( 0)?",
+    "artistic-2.0": "artistic licen[cs]e( ?v(ersion)?)? ?2( 0)?",
     "artistic": "(perl )?artistic licen[cs]e",
     "isc": "isc( licen[cs]e)?",
     "zlib": "zlib( libpng)?( licen[cs]e)?",
-    "bsl-1.0": "boost software licen[cs]e( v(ersion)?)?( 1 0)?",
-    "busl-1.1": "business source licen[cs]e( v(ersion)?)?( 1 1)?",
+    "bsl-1.0": "boost software licen[cs]e( ?v(ersion)?)?( 1 0)?",
+    "busl-1.1": "business source licen[cs]e( ?v(ersion)?)?( 1 1)?",
     "sspl": "server side public licen[cs]e|sspl",
     "unlicense": "unlicen[cs]e",
     "wtfpl": "wtfpl|do what the fuck you want to public licen[cs]e",
     "python-2.0": "python( software foundation)? licen[cs]e|psf licen[cs]e",
-    "ofl-1.1": "(sil )?open font licen[cs]e( v(ersion)?)?( 1 1)?",
+    "ofl-1.1": "(sil )?open font licen[cs]e( ?v(ersion)?)?( 1 1)?",
     "odbl": "open (data commons open )?database licen[cs]e|odbl",
     "cc0": "(creative commons|cc) ?(zero|0)( 1 0)?( universal)?",
     "cc-by-nc-nd": "(creative commons|cc) (by nc nd|attribution non ?commercial no ?derivs?(atives)?)( [1-4] [05])?",
@@ -67,17 +67,23 @@ NAMES = {
 
 #: How a licence is granted or named: the keyword, the words around the name, and how sure that is.
 FORMS = (
-    ("licensed", "licensed (to you )?(under|by) (the )?(terms of (the )?)?({0})", 0.95),
-    ("released", "released (under|by) (the )?(terms of (the )?)?({0})", 0.95),
-    ("distributed", "distributed under (the )?(terms of (the )?)?({0})", 0.95),
-    ("available", "available under (the )?(terms of (the )?)?({0})", 0.9),
-    ("published", "published under (the )?(terms of (the )?)?({0})", 0.9),
+    ("licensed", "licensed (to you )?(under|by) (either )?(of )?(the )?(terms of (the )?)?({0})", 0.95),
+    ("released", "released (under|by) (either )?(of )?(the )?(terms of (the )?)?({0})", 0.95),
+    ("distributed", "distributed under (either )?(of )?(the )?(terms of (the )?)?({0})", 0.95),
+    ("available", "available under (either )?(of )?(the )?(terms of (the )?)?({0})", 0.9),
+    ("published", "published under (either )?(of )?(the )?(terms of (the )?)?({0})", 0.9),
     ("spdx", "spdx licen[cs]e identifier ({0})", 1.0),
     ("license", r"({0})(?<=licen[cs]e(.{{0,12}}))", 0.6),
 )
 
+#: Between a phrase that grants and the next name of a list: a name, what may follow it, and a joining word.
+NAME = "(?:" + "|".join(NAMES.values()).replace("(", "(?:") + ")"
+EXTRA = "(?: only| or (?:any )?later(?: version)?)?(?: with (?:[a-z0-9]+ ){1,4}?exception(?: [0-9]){0,2})?"
+GRANT = "(?:licensed (?:to you )?(?:under|by)|released (?:under|by)|(?:distributed|available|published) under|spdx licen[cs]e identifier)"
+NEXT = rf"^.*?\b({GRANT}) (?:either )?(?:of )?(?:the )?(?:terms of )?(?:the )?{NAME}{EXTRA} (?:and or|and|or|(?=(?:{NAME} )+(?:and|or) )) ?(?:the )?(?={NAME}\b)"
+
 #: Words looked at before and after a keyword.
-BEFORE, AFTER = 9, 16
+BEFORE, AFTER = 9, 32
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -91,6 +97,16 @@ def rules() -> list[tuple[str, str, int, str, float]]:
     ]
 
 
+def _each_of_list(near: Column) -> Column:
+    """The words, and for each further name of a list of licences the same grant with that name first.
+
+    "licensed under mit or isc" also gives "licensed under isc". What is left out lies before the
+    name, so places counted from the end stay.
+    """
+    shorter = lambda found, _: F.when(F.element_at(found, -1).rlike(NEXT), F.concat(found, F.array(F.regexp_replace(F.element_at(found, -1), NEXT, "$1 ")))).otherwise(found)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(AFTER // 2)), F.array(near), shorter)
+
+
 def _phrase_starts(words: Column, phrase: str) -> Column:
     """Where the phrase's words stand in a row."""
     parts = phrase.split()
@@ -146,9 +162,12 @@ def detect(documents: DataFrame, key: str = "doc_id", text: str = "text", phrase
     table = spark.createDataFrame(rules(), "keyword string, pattern string, rank int, label string, sure double")
     near = found.select("row", F.explode("around").alias("a")).select("row", "a.*")
     # texts repeat their notices, so each distinct notice is held against the rules once
-    notices = near.select("keyword", "near").distinct().join(F.broadcast(table), "keyword").where("near rlike pattern")
-    match = F.regexp_substr("near", F.col("pattern"))
-    notices = notices.withColumn("at", F.size(F.split(F.substring("near", F.lit(1), F.regexp_instr("near", F.col("pattern")) - 1), " ")) - 1)
+    notices = near.select("keyword", "near").distinct()
+    notices = notices.withColumn("grant", F.explode(F.when(F.col("keyword") == "license", F.array("near")).otherwise(_each_of_list(F.col("near")))))
+    notices = notices.join(F.broadcast(table), "keyword").where("grant rlike pattern")
+    match = F.regexp_substr("grant", F.col("pattern"))
+    before = F.size(F.split(F.substring("grant", F.lit(1), F.regexp_instr("grant", F.col("pattern")) - 1), " ")) - 1
+    notices = notices.withColumn("at", before + F.size(F.split("near", " ")) - F.size(F.split("grant", " ")))
     notices = notices.select("keyword", "near", "at", (F.size(F.split(match, " "))).alias("length"), "rank", "label", "sure")
     hits = near.join(notices, ["keyword", "near"]).select("row", (F.col("from") + F.col("at")).alias("start"), "length", "rank", "label", "sure").distinct()
     hits = hits.withColumn("end", F.col("start") + F.col("length"))
