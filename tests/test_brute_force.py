@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import DATA_DIR, duck_rows
+from sql_checks import DATA_DIR, duck_rows
 from touchline.functions.text import fold_name_py
 from touchline.plans import report_jobs as RJ
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import assert_same_as_sql, built_tables
+from sql_checks import assert_same_as_sql, built_tables
 from touchline.plans import forecasts, master, report_jobs
 from touchline.plans.reports import comebacks, world_cup_progression, world_cup_top_scorers
 
@@ -15,9 +15,9 @@ REPORT = "report_id long, date string, home_team string, away_team string, home_
 
 
 def test_latest_scored_report_counts(spark, small_dir, monkeypatch):
-    import conftest
+    import sql_checks
 
-    monkeypatch.setattr(conftest, "RAW_TABLES", [*conftest.RAW_TABLES, "result_reports"])
+    monkeypatch.setattr(sql_checks, "RAW_TABLES", [*sql_checks.RAW_TABLES, "result_reports"])
     assert_same_as_sql(report_jobs.resolve_score_corrections(spark, small_dir), small_dir, master.RESOLVE_SCORE_CORRECTIONS_SQL)
 
 

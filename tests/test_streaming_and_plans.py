@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import assert_same_as_sql
+from sql_checks import assert_same_as_sql
 from touchline.plans import silver
 from touchline.plans.layers import Layers
 from touchline.plans.reports import rolling_form
