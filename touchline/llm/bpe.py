@@ -10,7 +10,8 @@ words in a row, so only distinct words are ever encoded:
   prefix's encoding. In byte-pair encoding every prefix of an encoding is itself
   the encoding of its text, so the last token of a longer prefix is the one
   vocabulary entry that ends there and may follow the state where it starts;
-* a depth-first walk therefore works out each shared prefix once.
+* a depth-first walk therefore works out each shared prefix once. The vocabulary entries
+  that end at a letter come from an automaton over the vocabulary, so no others are tried.
 
 Work stays in the scan's own partitions; nothing is shuffled.
 """
@@ -26,19 +27,24 @@ from functools import lru_cache
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Encoded words kept by a worker; beyond it they are forgotten and encoded again when met.
-CACHED_WORDS = 250_000
+#: Encoded words kept by a worker; beyond it, those of the texts in hand stay, and others are encoded again when met.
+CACHED_WORDS = 400_000
+#: Steps of the vocabulary's automaton, and pairs of neighbouring tokens, kept by a worker.
+CACHED_STEPS = 500_000
 #: Characters of text split into words at a time, which bounds a worker's memory.
-SLICE_CHARS = 3_000_000
+SLICE_CHARS = 5_000_000
+#: Letters by which neighbours in the sorted trie are compared; longer shared prefixes are worked out again.
+COMPARED = 24
 
-_NOT_SPACE = re.compile("[\x1c-\x1f]")  # str.split() takes these for white space, the tokenizer does not
-_WHITE_SPACE = regex.compile(r"\p{White_Space}+")
+_WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")  # white space beyond ASCII
 
 
 def read_vocabulary(path: str) -> str:
@@ -67,14 +73,16 @@ class WordEncoder:
         self.token |= {i: t for t, i in self.special.items()}
         self.final = {t.removesuffix(self.suffix): i for t, i in self.ids.items() if t.endswith(self.suffix)}
         self.inner = {t: i for t, i in self.ids.items() if not t.endswith(self.suffix)}
-        self.longest = max(map(len, self.final | self.inner))
+        self.begun = {t[:n] for t in self.final | self.inner for n in range(len(t) + 1)}
         self.id_bytes = [array("I", [i]).tobytes() for i in range(max(self.token) + 1)]
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.parts = regex.compile(split["pattern"]["Regex"])
-        self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        pattern = split["pattern"]["Regex"]
+        self.parts = regex.compile(pattern)
+        self.ascii_parts = re.compile(pattern.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9").replace(r"\s", " \t-\r"))
+        self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.letters = _byte_letters()
-        self.part_ids: dict[str, bytes] = {}
         self.ids_of: dict[str, bytes] = {}
+        self.steps: dict[str, tuple[str, tuple, tuple]] = {}
         self.follows: dict[int, bool] = {}
         self.made = {a + b: (a, b) for a, b in reversed(self.rank)}
         self.edges: tuple[dict, dict] = ({}, {})
@@ -104,35 +112,56 @@ class WordEncoder:
                     return False
         return True
 
+    def _step(self, text: str) -> tuple[str, tuple, tuple]:
+        """The automaton's state after ``text``, a state and one more letter, and what ends there.
+
+        A state is the longest end of the text read that some token begins with. Tokens that
+        end there come longest first, as id and length: those inside a word, and those closing it.
+        """
+        state = text
+        while state not in self.begun:
+            state = state[1:]
+        if len(self.steps) >= CACHED_STEPS:
+            self.steps.clear()
+        ends = [state[i:] for i in range(len(state))]
+        step = self.steps[text] = (state, *(tuple((t[e], len(e)) for e in ends if e in t) for t in (self.inner, self.final)))
+        return step
+
     def encode_trie(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids of each word (written in byte letters), as little-endian unsigned 32-bit integers.
 
         The trie is kept as its branches in depth-first order: the sorted words, each of which
-        leaves the branch before it where the two stop agreeing. ``last[n]`` is the state of the
-        node at depth n on the current branch, its prefix's last token, which starts at ``starts[n]``.
+        leaves the branch before it where the two stop agreeing. For the node at depth n on the
+        current branch, ``last[n]`` is its prefix's last token, which starts at ``starts[n]``, and
+        ``states[n]`` the automaton's state.
         """
-        inner, final, follows, id_bytes = self.inner, self.final, self.follows, self.id_bytes
-        found, last, starts, before = {}, [0], [0], ""
-        for word in sorted(words):
-            shared = 0
-            for a, b in zip(word, before[:-1]):  # the last letter of a word is encoded as such
-                if a != b:
-                    break
-                shared += 1
+        steps, follows, id_bytes = self.steps, self.follows, self.id_bytes
+        if len(follows) >= CACHED_STEPS:
+            follows.clear()
+        ordered = sorted(words)
+        letters = np.array(["", *ordered], f"U{COMPARED}").view(np.uint32).reshape(-1, COMPARED)
+        same = np.zeros((len(ordered), COMPARED + 1), bool)
+        same[:, :-1] = letters[1:] == letters[:-1]
+        found, last, starts, states, before = {}, [0], [0], [""], 0
+        for word, n in zip(ordered, same.argmin(axis=1).tolist()):
             size = len(word)
+            n = min(n, size - 1, max(before - 1, 0))  # the last letter of a word is encoded as such
+            before = size
             if size >= len(last):
                 last += [0] * size
                 starts += [0] * size
-            tokens = inner
-            for n in range(min(shared, size - 1) + 1, size + 1):
-                if n == size:
-                    tokens = final
-                for start in range(n - 1, max(-1, n - 1 - self.longest), -1):
-                    token = tokens.get(word[start:n])
-                    if token is None:
-                        continue
+                states += [""] * size
+            state = states[n]
+            for letter in word[n:]:
+                n += 1
+                text = state + letter
+                state, inner, final = steps.get(text) or self._step(text)
+                whole = None
+                for token, length in inner if n < size else final:
+                    start = n - length
                     if not start:
-                        break
+                        whole = token
+                        continue
                     pair = last[start] << 20 | token
                     fits = follows.get(pair)
                     if fits is None:
@@ -140,67 +169,76 @@ class WordEncoder:
                     if fits:
                         break
                 else:
-                    raise ValueError(f"the vocabulary has no symbol for {word[n - 1]!r}")
-                last[n], starts[n] = token, start
-            ids = [id_bytes[token]]
-            while start:
-                ids.append(id_bytes[last[start]])
-                start = starts[start]
-            found[word] = b"".join(reversed(ids))
-            before = word
+                    if whole is None:
+                        raise ValueError(f"the vocabulary has no symbol for {letter!r}")
+                    token, start = whole, 0
+                last[n], starts[n], states[n] = token, start, state
+            if start:
+                ids = [id_bytes[token]]
+                while start:
+                    ids.append(id_bytes[last[start]])
+                    start = starts[start]
+                found[word] = b"".join(reversed(ids))
+            else:
+                found[word] = id_bytes[token]
         return found
 
-    def _split(self, word: str) -> list[str]:
-        """A white-space separated word as normalised parts in byte letters."""
-        if word.isascii() and word.isprintable():
-            return self.parts.findall(word.lower())
-        word = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()  # no final sigma
-        return ["".join(map(self.letters.__getitem__, p.encode("utf-8", "replace"))) for p in self.parts.findall(word)]
-
-    def learn(self, words: set[str]) -> None:
-        """Work out the ids of words not met before."""
-        if len(self.part_ids) > CACHED_WORDS:
-            self.part_ids.clear()
-        known, single, split, whole = self.part_ids, {}, {}, {}
-        for word in words:
-            if word.isascii() and word.isalpha():
-                single[word] = word.lower()
-            elif self.at_special and "<" in word and len(pieces := self.at_special.split(word)) > 1:
-                whole[word] = pieces
-                split |= {p: self._split(p) for p in pieces if p not in self.special}
-            else:
-                split[word] = self._split(word)
-        parts = set(single.values()).union(*split.values())
-        known |= self.encode_trie(parts.difference(known))
-        for word, part in single.items():
-            self.ids_of[word] = known[part]
+    def _in_letters(self, part: str) -> str:
+        """A part of a word in byte letters."""
+        if part.isascii() and part.isprintable():
+            return part
+        return "".join(map(self.letters.__getitem__, part.encode("utf-8", "replace")))
+
+    def learn(self, words: list[str]) -> None:
+        """Work out the ids of normalised words not met before, and of their parts."""
+        known = self.ids_of
+        split = {w: (self.ascii_parts if w.isascii() else self.parts).findall(w) for w in words if not (w.isalpha() and w.isascii())}
+        parts = {w for w in words if w not in split}.union(*split.values())
+        written = {p: self._in_letters(p) for p in parts if p not in known}
+        found = self.encode_trie(set(written.values()))
+        for part, letters in written.items():
+            known[part] = found[letters]
         for word, own in split.items():
-            self.ids_of[word] = b"".join([known[p] for p in own])
-        for word, pieces in whole.items():
-            self.ids_of[word] = b"".join([self.id_bytes[self.special[p]] if p in self.special else self.ids_of[p] for p in pieces])
+            known[word] = b"".join([known[p] for p in own])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
-        held: list[list[str]] = []
+        held: list[str] = []
+        ready: dict[int, bytes] = {}  # of texts with special tokens
         size = 0
         for text in texts:
             text = text or ""
-            held.append(_WHITE_SPACE.split(text) if _NOT_SPACE.search(text) else text.split())
+            if any(s in text for s in self.special):
+                pieces = self.at_special.split(text)
+                ready[len(held)] = b"".join([self.id_bytes[self.special[p]] if p in self.special else next(self.encode([p])) for p in pieces])
+                text = ""
+            if not text.isascii():
+                text = _WIDE_SPACE.sub(" ", unicodedata.normalize("NFC", text)).replace("Σ", "σ")  # no final sigma
+            held.append(text.lower())
             size += len(text)
             if size >= SLICE_CHARS:
-                yield from self._encode_held(held)
-                held, size = [], 0
-        yield from self._encode_held(held)
-
-    def _encode_held(self, held: list[list[str]]) -> Iterator[bytes]:
-        words_here = set().union(*held)
-        known = self.ids_of
-        fresh = {w for w in words_here if w not in known}
-        if len(known) + len(fresh) > CACHED_WORDS:  # words that come again stay
-            known = self.ids_of = {w: known[w] for w in words_here if w in known}
+                yield from self._encode_held(held, ready)
+                held, ready, size = [], {}, 0
+        if held:
+            yield from self._encode_held(held, ready)
+
+    def _encode_held(self, held: list[str], ready: dict[int, bytes]) -> Iterator[bytes]:
+        """Ids of normalised texts, put together from those of their distinct words."""
+        words = pc.ascii_split_whitespace(pa.array([t.encode("utf-8", "replace") for t in held], pa.binary()).cast(pa.string()))
+        coded = words.values.dictionary_encode()
+        distinct, places = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        fresh = [w for w in distinct if w not in self.ids_of]
+        if len(self.ids_of) + len(fresh) > CACHED_WORDS:
+            self.ids_of = {w: self.ids_of[w] for w in distinct if w in self.ids_of}
         self.learn(fresh)
-        for words in held:
-            yield b"".join([known[w] for w in words])
+        ids = [self.ids_of[w] for w in distinct]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begins, counts = (np.cumsum(lengths) - lengths)[places], lengths[places]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        stream = np.frombuffer(b"".join(ids), np.uint32)[np.repeat(begins - ends[:-1], counts) + np.arange(ends[-1])]
+        borders = ends[words.offsets.to_numpy()].tolist()
+        for i, (a, b) in enumerate(zip(borders, borders[1:])):
+            yield ready[i] if i in ready else stream[a:b].tobytes()
 
     def decode(self, ids: bytes) -> str:
         """The tokens of these ids, special ones included, with spaces between them."""
