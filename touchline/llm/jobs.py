@@ -1,6 +1,6 @@
 """Jobs over a corpus folder: each takes ``(spark, source_dir)`` and returns its full result.
 
-The folder holds ``documents``, ``pages`` and ``embeddings`` as Parquet tables. Vocabulary
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet tables. Vocabulary
 files are looked for in the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, language, licenses, neighbours, packing, quality, secrets, simhash, urls
+from touchline.llm import bpe, classifier, language, licenses, neighbours, packing, quality, search, secrets, simhash, urls
 from touchline.session import checkpoint_root
 
 ALLOWED_URLS = ["org/", "com/fr/"]
@@ -93,3 +93,16 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("s", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(written(known), 256).alias("base_sha256"), written(F.col("s")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is of good quality; a quarter of the labels, by checksum of the key, is held out."""
+    documents = _read(spark, source_dir, "documents")
+    unseen = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    scored = classifier.classify(documents, _read(spark, source_dir, "labels"), learn_from=~unseen)
+    return scored.select("doc_id", unseen.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, to judge what of it has leaked into the corpus."""
+    return search.search(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"), k=50)
