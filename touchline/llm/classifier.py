@@ -31,8 +31,8 @@ PLACES = 1 << 15
 SIZE, FILLED = 32, 4
 #: Labelled texts that the network learns from at most, drawn by hash from the distinct ones.
 MOST_LABELLED = 20_000
-#: Words whose vectors a worker holds at a time.
-WORDS_AT_A_TIME = 200_000
+#: Bytes of text split into words at a time, and words whose vectors are held at a time, which bound a worker's memory.
+BYTES_AT_A_TIME, WORDS_AT_A_TIME = 4_000_000, 200_000
 
 _WORD_BYTES = bytes(b for b in range(256) if b >= 128 or chr(b).isalnum())
 _OTHER_BYTES = bytes(b for b in range(33, 128) if not chr(b).isalnum())
@@ -44,6 +44,13 @@ _FILLED_AT = np.argsort(_rng.random((PLACES, SIZE)), axis=1)[:, :FILLED].astype(
 _SIGNS = _rng.choice([-1.0, 1.0], (PLACES, FILLED))
 
 
+def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of texts of about the size that is worked on at a time, each with its first text's number."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // BYTES_AT_A_TIME
+    begins = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+    yield from ((a, texts.slice(a, b - a)) for a, b in zip(begins, begins[1:]) if b > a)
+
+
 def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The places of all words in a batch of texts, and the number of the text that each is in."""
     _, _, data = texts.buffers()
@@ -70,8 +77,8 @@ def word_vectors(documents: DataFrame, text: str = "text") -> np.ndarray:
 
     def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(PLACES * SIZE)
-        for batch in batches:
-            words, of_text = word_places(batch.column(0))
+        for _, texts in (part for batch in batches for part in _slices(batch.column(0))):
+            words, of_text = word_places(texts)
             near = np.flatnonzero(of_text[1:] == of_text[:-1])
             for word, neighbour in ((words[near], words[near + 1]), (words[near + 1], words[near])):
                 for i in range(FILLED):
@@ -94,13 +101,14 @@ def pool(documents: DataFrame, vectors: np.ndarray, keep: list[str], text: str =
 
     def means(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, of_text = word_places(batch.column(len(keep)))
-            total = np.zeros((len(batch), SIZE))
-            for start in range(0, len(words), WORDS_AT_A_TIME):
-                part = of_text[start : start + WORDS_AT_A_TIME]
-                begins = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1])
-                total[part[begins]] += np.add.reduceat(shared.value[words[start : start + WORDS_AT_A_TIME]], begins, axis=0)
-            count = np.bincount(of_text, minlength=len(batch))[:, None]
+            total, count = np.zeros((len(batch), SIZE)), np.zeros((len(batch), 1), np.int64)
+            for first, texts in _slices(batch.column(len(keep))):
+                words, of_text = word_places(texts)
+                count[first : first + len(texts), 0] = np.bincount(of_text, minlength=len(texts))
+                for start in range(0, len(words), WORDS_AT_A_TIME):
+                    part = of_text[start : start + WORDS_AT_A_TIME] + first
+                    begins = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1])
+                    total[part[begins]] += np.add.reduceat(shared.value[words[start : start + WORDS_AT_A_TIME]], begins, axis=0)
             rows = np.hstack([total / np.maximum(count, 1), np.log1p(count) / 10]).astype(np.float32)
             pooled = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * (SIZE + 1), pa.int32()), pa.array(rows.ravel()))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pooled], [*keep, "pooled"])

@@ -46,6 +46,8 @@ class SlotTable:
         self.hi, self.lo = np.empty_like(hi), np.empty_like(lo)
         used, left = 0, np.arange(len(hi))
         while len(left):
+            if len(self.rounds) == 200:
+                raise ValueError("digests repeat in the node table")
             place = self._place(hi[left], lo[left], len(self.rounds), 2 * len(left))
             alone = np.bincount(place, minlength=2 * len(left)) == 1
             slots = used + np.cumsum(alone) - 1
@@ -56,8 +58,11 @@ class SlotTable:
 
     @staticmethod
     def _place(hi: np.ndarray, lo: np.ndarray, number: int, size: int) -> np.ndarray:
-        mixed = (hi.view(np.uint64) + np.uint64(2 * number + 1) * lo.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        return ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(size)).astype(np.int64)
+        odd, half = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
+        mixed = (hi.view(np.uint64) ^ (lo.view(np.uint64) * odd)) + np.uint64(number + 1)
+        for _ in range(2):
+            mixed = (mixed ^ (mixed >> half)) * odd
+        return ((mixed ^ (mixed >> half)) % np.uint64(size)).astype(np.int64)
 
     def slots(self, hi: np.ndarray, lo: np.ndarray) -> np.ndarray:
         """The slots of digests, all of which must be in the table."""
