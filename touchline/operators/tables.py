@@ -1,33 +1,38 @@
-"""Tables: layered storage in Spark's catalog, keyed merges and table documentation.
+"""Tables: numbered states in Spark's catalog, keyed merges, deletions and table documentation.
 
-A :class:`Lakehouse` maps each layer (bronze, silver, gold) to a database
-whose tables are Parquet folders under one root. Tables are created from a
-:class:`~touchline.schemas.TableSpec`, so their comments are stored with them.
+A :class:`Lakehouse` maps each layer (bronze, silver, gold) to a database. A table is a view that
+shows one of its numbered states, and each state is a Parquet table of its own. The view moves on
+only once the next state is written in full: a write that fails midway leaves the old rows in
+place, and repeating it completes the update. Earlier states stay readable by number until they
+are forgotten. Writers are assumed to take turns.
 
-Merges without a transactional table format:
+* :meth:`Lakehouse.merge_sync` (update matched, insert new, delete missing): after such a merge
+  the target equals the source, so the source is written as the next state.
+* :meth:`Lakehouse.merge_upsert` (update matched, insert new, keep the rest) writes the rows of both.
+* :meth:`Lakehouse.delete_where` leaves out the rows that match a condition.
 
-* :meth:`Lakehouse.merge_sync` (update matched, insert new, delete missing):
-  after such a merge the target equals the source, so the source is written
-  as the next state; no join is needed.
-* :meth:`Lakehouse.merge_upsert` (update matched, insert new, keep the rest)
-  reads its own target and writes the rows of both as the next state.
+A table kept in parts (:meth:`Lakehouse.keep_in_parts`) places every row by the hash of its key.
+Its next state takes over the folders of all parts that a change does not touch
+(:meth:`Lakehouse.change`), so changing a few keys rewrites only the parts that hold them.
 
-Every state has a folder of its own, and the table is pointed at it once it is
-written in full. A write that fails midway leaves the old rows in place, and
-repeating it completes the update. Writers are assumed to take turns.
+A derived table may remember the state of its source that it was worked out from. What changed
+since (:meth:`Lakehouse.changes_between`) is read from the parts that the two states don't share.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.schemas import TableSpec
-from touchline.session import run_folder, run_prefix
+from touchline.session import checkpoint_root, run_folder, run_prefix
+
+PART = "_part"
 
 
 @dataclass
@@ -35,6 +40,7 @@ class Lakehouse:
     spark: SparkSession
     root: str
     prefix: str = ""
+    _written: set[str] = field(default_factory=set, repr=False)
 
     @classmethod
     def for_run(cls, spark: SparkSession, name: str) -> "Lakehouse":
@@ -44,8 +50,9 @@ class Lakehouse:
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
 
-    def qualified(self, spec: TableSpec) -> str:
-        return f"`{self.database(spec.layer)}`.`{spec.name}`"
+    def qualified(self, spec: TableSpec, state: int | None = None) -> str:
+        name = spec.name if state is None else f"{spec.name}__{state:05d}"
+        return f"`{self.database(spec.layer)}`.`{name}`"
 
     def location(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.layer}/{spec.name}"
@@ -59,31 +66,116 @@ class Lakehouse:
         return self.spark.catalog.tableExists(f"{self.database(spec.layer)}.{spec.name}")
 
     def ensure_table(self, spec: TableSpec) -> bool:
-        """Create the typed, documented table if it is missing; True when created."""
+        """Create the typed, documented table, without rows, if it is missing; True when created."""
         self.ensure_database(spec.layer)
         if self.exists(spec):
             return False
-        cols = ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}"
-            + (f" COMMENT {_quote(f.metadata['comment'])}" if f.metadata.get("comment") else "")
-            for f in spec.schema.fields
+        self._show(spec, {f"{self.location(spec)}/empty": None})
+        return True
+
+    # --- States -----------------------------------------------------------
+
+    def states(self, spec: TableSpec) -> list[int]:
+        """Numbers of the states that can be read, oldest first."""
+        if not self.spark.catalog.databaseExists(self.database(spec.layer)):
+            return []
+        found = self.spark.sql(f"SHOW TABLES IN `{self.database(spec.layer)}` LIKE '{spec.name}__*'").collect()
+        return sorted(int(r["tableName"].removeprefix(f"{spec.name}__")) for r in found)
+
+    def current_state(self, spec: TableSpec) -> int:
+        """Number of the state that readers see."""
+        return int(self._property(self.qualified(spec), "state"))
+
+    def _property(self, table: str, name: str) -> str:
+        return self.spark.sql(f"SHOW TBLPROPERTIES {table} ('{name}')").first()["value"]
+
+    def _folders(self, spec: TableSpec, state: int) -> dict[str, list[int] | None]:
+        """A state's folders, each with the parts that it holds (None: the whole table)."""
+        return json.loads(self._property(self.qualified(spec, state), "folders"))
+
+    def source_state(self, spec: TableSpec) -> int | None:
+        """The state of its source that a derived table was last worked out from, if it was told."""
+        noted = self._property(self.qualified(spec, self.current_state(spec)), "source") if self.exists(spec) else ""
+        return int(noted) if noted.isdigit() else None
+
+    def changes_between(self, spec: TableSpec, old: int, new: int) -> DataFrame:
+        """Rows that two states differ in, with ``extra``: how many more the new one has. Parts that both share aren't read."""
+        homes = [{(f, p) for f, own in self._folders(spec, s).items() for p in own or [None]} for s in (old, new)]
+        differing = homes[0] ^ homes[1]
+        sides = []
+        for state in (old, new):
+            rows = self.spark.table(self.qualified(spec, state))
+            sides.append((rows.where(F.col(PART).isin(*{p for _, p in differing})) if PART in rows.columns else rows).select(*spec.columns))
+        return row_differences(*sides) if differing else sides[0].limit(0).withColumn("extra", F.lit(0).cast("long"))
+
+    def _show(self, spec: TableSpec, folders: dict[str, list[int] | None], parts: int = 0, source: int | None = None) -> None:
+        """Register these folders as the next state, and let readers see it."""
+        state = max(self.states(spec), default=-1) + 1
+        table, whole = self.qualified(spec, state), next(iter(folders), f"{self.location(spec)}/empty")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+        properties = f"TBLPROPERTIES ('folders' = {_quote(json.dumps(folders))}, 'parts' = '{parts}', 'source' = '{source}')"
+        if parts:
+            self.spark.sql(f"CREATE TABLE {table} ({columns}, {PART} int) USING parquet PARTITIONED BY ({PART}) LOCATION '{whole}' {properties}")
+            places = " ".join(f"PARTITION ({PART} = {p}) LOCATION '{folder}/{PART}={p}'" for folder, own in folders.items() for p in own)
+            if places:
+                self.spark.sql(f"ALTER TABLE {table} ADD {places}")
+        else:
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{whole}' {properties}")
+        described = ", ".join(
+            f"`{f.name}`" + (f" COMMENT {_quote(f.metadata['comment'])}" if f.metadata.get("comment") else "") for f in spec.schema.fields
         )
+        # The condition lets Spark list the parts' files when it plans, so that it knows the table's size.
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(spec)} ({cols}) USING parquet "
-            f"COMMENT {_quote(spec.comment)} LOCATION '{self.location(spec)}/empty'"
+            f"CREATE OR REPLACE VIEW {self.qualified(spec)} ({described}) COMMENT {_quote(spec.comment)} TBLPROPERTIES ('state' = '{state}') "
+            f"AS SELECT {', '.join(f'`{c}`' for c in spec.columns)} FROM {table}" + (f" WHERE {PART} >= 0" if parts else "")
         )
-        return True
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.table(self.qualified(spec))
+    def read(self, spec: TableSpec, state: int | None = None) -> DataFrame:
+        """The table's rows as readers see them now, or as an earlier state had them."""
+        return self.spark.table(self.qualified(spec, state)).select(*spec.columns)
+
+    def forget_states(self, spec: TableSpec, keep: int = 1) -> list[str]:
+        """Forget all states but the latest ``keep``, and delete the files that only they used.
+
+        Only folders that this object wrote are deleted. Those of earlier runs are returned,
+        for the storage's own rules or its owner to remove.
+        """
+        states = self.states(spec)
+        old = [s for s in states[: len(states) - keep] if s != self.current_state(spec)]
+        unused = set().union(*[self._folders(spec, s) for s in old]) - set().union(*[self._folders(spec, s) for s in states if s not in old])
+        for state in old:
+            self.spark.sql(f"DROP TABLE {self.qualified(spec, state)}")
+        earlier_runs = unused - self._written
+        for folder in unused & self._written:
+            self._remove(folder)
+        return sorted(f for f in earlier_runs if not f.endswith("/empty"))
+
+    def _remove(self, folder: str) -> None:
+        """Delete a folder that this object wrote."""
+        self._written.remove(folder)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def _write(self, spec: TableSpec, df: DataFrame, by_part: bool = False) -> str:
+        """Write rows to a folder of their own; what a failed write leaves is removed."""
+        folder = f"{self.location(spec)}/{uuid.uuid4().hex[:12]}"
+        self._written.add(folder)
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields], *([PART] if by_part else []))
+        if by_part:
+            rows = rows.repartition(PART).sortWithinPartitions(PART, *spec.keys)
+        try:
+            (rows.write.partitionBy(PART) if by_part else rows.write).parquet(folder)
+        except Exception:
+            self._remove(folder)
+            raise
+        return folder
+
+    # --- Whole tables -----------------------------------------------------
 
     def overwrite(self, spec: TableSpec, df: DataFrame) -> None:
         """Replace the table's rows, keeping its declared schema and comments."""
-        self.ensure_table(spec)
-        state = f"{self.location(spec)}/{uuid.uuid4().hex}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields]).write.parquet(state)
-        self.spark.sql(f"ALTER TABLE {self.qualified(spec)} SET LOCATION '{state}'")
-        self.spark.catalog.refreshTable(self.qualified(spec))
+        self.ensure_database(spec.layer)
+        self._show(spec, {self._write(spec, df): None})
 
     def replace_table(self, spec: TableSpec, df: DataFrame) -> int:
         """Rebuild a table from a query (the name map); returns its row count."""
@@ -112,6 +204,82 @@ class Lakehouse:
         self.overwrite(spec, upsert_state(target, source.select(*spec.columns), keys))
         return self.read(spec).count()
 
+    def delete_where(self, spec: TableSpec, condition: F.Column) -> int:
+        """Delete the rows for which ``condition`` is true; returns how many. Without any, the state stays."""
+        state = self.current_state(spec)
+        parts = int(self._property(self.qualified(spec, state), "parts"))
+        rows, hit = self.spark.table(self.qualified(spec, state)), F.coalesce(condition, F.lit(False))
+        if not parts:
+            deleted = rows.where(hit).count()
+            if deleted:
+                self.overwrite(spec, rows.where(~hit))
+            return deleted
+        touched = {r[PART]: r["count"] for r in rows.where(hit).groupBy(PART).count().collect()}
+        if touched:
+            self._rewrite_parts(spec, state, rows.where(F.col(PART).isin(*touched) & ~hit), set(touched))
+        return sum(touched.values())
+
+    # --- Tables kept in parts ---------------------------------------------
+
+    def _placed(self, spec: TableSpec, df: DataFrame, parts: int) -> DataFrame:
+        keys = [F.col(f.name).cast(f.dataType) for f in spec.schema.fields if f.name in spec.keys]
+        return df.withColumn(PART, F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
+
+    def _held(self, spec: TableSpec, folder: str) -> list[int]:
+        """The parts that a folder just written has rows of."""
+        files = self.spark.read.schema(spec.schema).parquet(folder).inputFiles()
+        return sorted({int(f.split(f"/{PART}=")[1].split("/")[0]) for f in files if f"/{PART}=" in f})
+
+    def keep_in_parts(self, spec: TableSpec, df: DataFrame, parts: int = 64, source: int | None = None) -> None:
+        """Replace the table's rows and place each by the hash of its key in one of ``parts`` (at most some 800).
+
+        ``source``: the state of another table that these rows are worked out from.
+        """
+        self.ensure_database(spec.layer)
+        folder = self._write(spec, self._placed(spec, df, parts), by_part=True)
+        self._show(spec, {folder: self._held(spec, folder)}, parts, source)
+
+    def change(self, spec: TableSpec, rows: DataFrame | None = None, gone: DataFrame | None = None, source: int | None = None) -> list[int]:
+        """Bring a table up to date: ``rows`` replace those with their keys, keys in ``gone`` go.
+
+        A table that isn't kept in parts counts as one part.
+
+        Only parts in which some row really changes are written; returns their numbers. Where
+        nothing does, as in a repeated update, the state stays. Keys compare with NULL equal to
+        NULL. All rows of a key are replaced together, so the source names each key with all its rows.
+        """
+        checkpoint_root(self.spark)
+        state, keys = self.current_state(spec), list(spec.keys)
+        parts = int(self._property(self.qualified(spec, state), "parts"))
+        stored = self.spark.table(self.qualified(spec, state))
+        if not parts:
+            stored = stored.withColumn(PART, F.lit(0))
+        given = self._placed(spec, rows if rows is not None else stored.limit(0), parts or 1).select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields], PART).checkpoint()
+        leaving = self._placed(spec, gone if gone is not None else given.limit(0), parts or 1).select(*keys, PART).checkpoint()
+        named = given.select(*keys, PART).union(leaving).distinct()
+        same_key = lambda a, b: [a[k].eqNullSafe(b[k]) for k in [PART, *keys]]
+        affected = stored.join(named, same_key(stored, named), "left_semi")
+        differing = row_differences(affected.select(*spec.columns, PART), given).select(PART).distinct()
+        touched = {r[PART] for r in differing.collect()}
+        if touched:
+            mine = lambda df: df.where(F.col(PART).isin(*touched))
+            old, replaced = mine(stored), mine(named)
+            kept = old.join(replaced, same_key(old, replaced), "left_anti")
+            self._rewrite_parts(spec, state, kept.unionByName(mine(given)), touched, source)
+        elif source is not None:
+            self.spark.sql(f"ALTER TABLE {self.qualified(spec, state)} SET TBLPROPERTIES ('source' = '{source}')")
+        return sorted(touched)
+
+    def _rewrite_parts(self, spec: TableSpec, state: int, rows: DataFrame, touched: set[int], source: int | None = None) -> None:
+        """The next state: these rows for the touched parts, and the other parts' folders as they are."""
+        parts = int(self._property(self.qualified(spec, state), "parts"))
+        if not parts:
+            self._show(spec, {self._write(spec, rows): None}, source=source)
+            return
+        folder = self._write(spec, rows, by_part=True)
+        folders = {f: [p for p in own if p not in touched] for f, own in self._folders(spec, state).items()} | {folder: self._held(spec, folder)}
+        self._show(spec, {f: own for f, own in folders.items() if own}, parts, source)
+
     def describe(self, specs: list[TableSpec] | tuple[TableSpec, ...]) -> DataFrame:
         """Table and column comments of the given tables, as rows; tables are named with their layer.
 
@@ -135,6 +303,27 @@ class Lakehouse:
         return self.spark.createDataFrame(rows, schema)
 
 
+def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that occur more often on one side, NULLs equal, with ``extra``: how much more often in ``after`` (below 0: in ``before``)."""
+    sides = before.withColumn("extra", F.lit(-1)).unionByName(after.withColumn("extra", F.lit(1)))
+    return sides.groupBy(*before.columns).agg(F.sum("extra").alias("extra")).where("extra != 0")
+
+
+def missing_and_surplus(found: DataFrame, finished: DataFrame) -> tuple[int, int]:
+    """How many rows of ``finished`` a table lacks, and how many it has that ``finished`` lacks; copies count singly."""
+    lacking = F.coalesce(F.sum(F.greatest("extra", F.lit(0))), F.lit(0))
+    surplus = F.coalesce(F.sum(F.greatest(-F.col("extra"), F.lit(0))), F.lit(0))
+    return tuple(row_differences(found, finished).agg(lacking, surplus).first())
+
+
+def changed_keys(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys present on both sides whose rows differ in some column or in number."""
+    differing = row_differences(before, after).select(*keys).distinct()
+    present = before.select(*keys).distinct().withColumn("side", F.lit("before")).unionByName(after.select(*keys).distinct().withColumn("side", F.lit("after")))
+    both = present.unionByName(differing.withColumn("side", F.lit("differs"))).groupBy(*keys).agg(F.count(F.lit(1)).alias("sides"))
+    return both.where("sides = 3").select(*keys)
+
+
 def upsert_state(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Next state of an upsert: source rows plus target rows whose key the source lacks."""
     cond = [target[k] == source[k] for k in keys]

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.similar import split_teams
 from touchline.operators.tables import Lakehouse
 from touchline.plans import forecasts as C
 from touchline.plans import master as M
@@ -263,3 +264,15 @@ def forecast_2026_fixtures(spark: SparkSession, source_dir: str, lakehouse: Lake
 def backtest_world_cup_forecasts(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     matches = Layers(spark, source_dir, lakehouse).silver_matches
     return C.backtest_forecasts(C.build_match_features(matches), matches)
+
+
+def find_split_teams(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    layers = Layers(spark, source_dir, lakehouse)
+    return split_teams(layers.silver_matches, layers.silver_goals, layers.bronze.former_names)
+
+
+def trace_statistics_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compares the clean match table, which the team statistics count, with the match master."""
+    layers = Layers(spark, source_dir)
+    b = layers.bronze
+    return R.statistics_errors(layers.silver_matches, M.build_match_master(b.result_reports, layers.name_map, b.shootouts, b.former_names))

@@ -944,3 +944,18 @@ def comebacks(matches: DataFrame, goals: DataFrame) -> DataFrame:
                  F.when(F.col("result_home") == WIN, LOSS).when(F.col("result_home") == LOSS, WIN).otherwise(DRAW).alias("result"), F.col("lead").alias("behind")))))
     return sides.where((F.col("behind") > 0) & (F.col("result") != LOSS)).groupBy("match_id", "date", "team", "opponent", "result").agg(
         F.max("behind").cast("int").alias("deficit"), F.max("next").alias("level_minute"))
+
+
+def statistics_errors(matches: DataFrame, master: DataFrame) -> DataFrame:
+    """Played matches that the team statistics count more or less often than they took place with that score.
+
+    ``matches`` is what the statistics count, ``master`` holds every real match once with its
+    latest score, which is given beside.
+    """
+    match, score = ["date", "home_team", "away_team"], ["home_score", "away_score"]
+    sides = [df.where("home_score IS NOT NULL AND away_score IS NOT NULL").select(*match, *score, F.lit(a).alias("counted"), F.lit(b).alias("real"))
+             for df, a, b in ((matches, 1, 0), (master, 0, 1))]
+    rows = sides[0].union(sides[1]).groupBy(*match, *score).agg(F.sum("counted").alias("statistics_rows"), F.sum("real").alias("true_rows"))
+    latest = master.select(*match, *[F.col(c).alias(f"latest_{c}") for c in score])
+    return rows.where("statistics_rows != true_rows").join(latest, match, "left").select(
+        *match, *score, "statistics_rows", "true_rows", "latest_home_score", "latest_away_score")

@@ -190,6 +190,13 @@ TEAM_EDITIONS = spec(
     "Outcomes and goals of each team at each World Cup edition it played.",
     EDITION_COLUMNS,
 )
+TEAM_DAYS = spec(
+    "gold", "_team_day_totals", ("team", "date"),
+    "Sums over each team's played matches of a day, from which its career record is put together.",
+    [("team", "string", "Team, canonical current name."), ("date", "date", "Match date.")] + [
+        (n, "bigint", None) for n in ("matches", "wins", "draws", "losses", "goals_for", "goals_against", "clean_sheets",
+                                      "wc_matches", "wc_wins", "wc_goals_for", "wc_goals_against")],
+)
 GOLD_DQ = spec("gold", "_dq_results", ("table_name", "rule"), "Latest outcome of each Gold rule.", DQ_COLUMNS)
 
 _RAW_TEXT = [(c, "string", f"Raw {c} text as delivered.") for c in (
