@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from touchline.llm import licenses, quality, secrets
+from touchline.llm import language, licenses, quality, secrets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -107,3 +107,14 @@ def test_joined_versions_and_lists_of_licences(spark):
     rows = spark.createDataFrame(list(enumerate(notes)), "doc_id long, text string")
     found = {r["doc_id"]: r["labels"] for r in licenses.detect(rows).collect()}
     assert found == dict(enumerate(notes.values()))
+
+
+def test_signs_in_prose_and_lines_without_spaces_stay():
+    for line in ("Prices rose 5% in May and 7% in June.", "Smith & Sons bought Jones & Co. last year.", "It cost $20 then and $35 now.", "昨天我们沿着旧运河散步直到太阳落到山后面去了"):
+        assert not quality.line_fails(line.encode(), line.encode().split()), line
+    for line in ("home | about | contact | login |", "<b> <i> text </i> </b>", "### *** ###", "联系我们", "$$$ win %%% now &&&"):
+        assert quality.line_fails(line.encode(), line.encode().split()), line
+
+
+def test_numerals_are_no_letters():
+    assert not any(map(language.has_letter, ("½", "² ①", "12 !?", "", "_"))) and all(map(language.has_letter, ("1a", "é", "日本")))

@@ -12,7 +12,6 @@ language, in Spark; scoring covers every word of every text.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -40,10 +39,14 @@ UNDETERMINED = "und"
 #: Of 853 labelled texts none came to more than 1.52; with their language left out of the model nearly all came to over 1.8.
 FOREIGN = 1.6
 
-_letter = re.compile(r"[^\W\d_]")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter; numerals such as a half or a circled one are none."""
+    return any(map(str.isalpha, text))
+
+
 def read_pieces(path: str) -> list[str]:
     """The vocabulary's pieces without control entries; a word begins with the mark U+2581."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -247,10 +250,10 @@ def identify(text: str | Column, model: LanguageModel) -> Column:
         languages, scores, likelihoods = [], [], []
         for part in _slices(texts):
             index: dict[str, int] = {}
-            known = [t is not None and bool(model.languages) and _letter.search(t) is not None for t in part]
+            known = [t is not None and bool(model.languages) and has_letter(t) for t in part]
             words = [[index.setdefault(w, len(index)) for w in _split(t)] if k else [] for t, k in zip(part, known)]
             each = word_scores(list(index), model)
-            letters = np.array([len(w) + 1 if _letter.search(w) else 0 for w in index], np.int64)
+            letters = np.array([len(w) + 1 if has_letter(w) else 0 for w in index], np.int64)
             for k, own in zip(known, words):
                 if not k:
                     languages.append(UNDETERMINED)

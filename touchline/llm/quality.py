@@ -21,6 +21,8 @@ LEAST_WORDS = 10
 MOST_REPEATED = 20
 #: Lines without closing punctuation and with fewer words are headings, buttons or menu entries.
 SHORT_LINE = 5
+#: Scripts without spaces: so many bytes, four characters or so, count as a word of a line's length.
+BYTES_A_WORD = 12
 
 SYMBOLS = b"[#*$%&|<>]"
 #: Phrases of notices around a text. A line is a notice if more than this percent of its words are in such phrases.
@@ -31,6 +33,8 @@ BOILERPLATE = (
 )
 
 _boilerplate = re.compile(rb"\b(?:" + b"|".join(BOILERPLATE) + rb")\b")
+#: Signs as prose has them: 5%, $20, #1, Smith & Sons.
+_in_prose = re.compile(rb"(?<=\d)%|[$#](?=\d)|(?<=\w )&(?= \w)")
 _closing = re.compile("[.!?…:;。！？][\"'”’»)\\]]*$".encode())
 _spaces = str.maketrans("", "", " \t\n\v\f\r")
 _not_symbols = bytes(set(range(256)) - set(b"#*$%&|<>"))
@@ -69,9 +73,10 @@ def repeated_words(words: list[bytes], width: int = 5) -> int:
 def line_fails(line: bytes, words: list[bytes]) -> bool:
     """Whether a line (stripped, with its words) is anything but prose."""
     n = len(words)
-    if 10 * len(line.translate(None, _not_symbols)) > n + 10:  # menus, markup and decoration
+    signs = len(line.translate(None, _not_symbols))
+    if 10 * signs > n + 10 and 10 * (signs - len(_in_prose.findall(line))) > n + 10:  # menus, markup and decoration
         return True
-    if n < SHORT_LINE and not _closing.search(line):
+    if max(n, len(line) // BYTES_A_WORD) < SHORT_LINE and not _closing.search(line):
         return True
     if n >= SHORT_LINE and len(set(words)) * 3 < n and len(set(words)) < 50:  # the same few words again and again
         return True
