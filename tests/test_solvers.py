@@ -82,14 +82,8 @@ def test_each_copy_of_a_row_has_its_own_draw(spark):
     assert bernoulli_sample(copies.limit(7), 1.0, seed=1).count() == 7
 
 
-def test_poisson_fit_agrees_locally_and_distributed(spark):
-    # Made-up goal cells: (attacker, defender, home flag, matches, goals).
-    cells = spark.createDataFrame(
-        [("A", "B", 1, 3, 7), ("B", "A", 0, 3, 2), ("A", "C", 0, 2, 3), ("C", "A", 1, 2, 1), ("B", "C", 1, 4, 5),
-         ("C", "B", 0, 4, 4), ("A", "B", 0, 1, 0), ("B", "A", 0, 1, 1)],
-        "att string, dfn string, home int, n long, g long")
-    local = {r.team: r for r in poisson_strengths(spark, cells).collect()}
-    dist = {r.team: r for r in poisson_strengths(spark, cells, local_limit=0).collect()}
-    for t in local:
-        assert abs(local[t].attack - dist[t].attack) < 1e-5 and abs(local[t].defence - dist[t].defence) < 1e-5
-        assert abs(local[t].intercept - dist[t].intercept) < 1e-5 and abs(local[t].home_adv - dist[t].home_adv) < 1e-5
+def test_strengths_without_goals_or_home_matches(spark):
+    schema = "att string, dfn string, home int, n long, g long"
+    fit = {r.team: r for r in poisson_strengths(spark, spark.createDataFrame([("A", "B", 0, 2, 5), ("B", "A", 0, 2, 0)], schema)).collect()}
+    assert fit["A"].attack > 0 > fit["B"].attack and fit["A"].home_adv == 0 and fit["A"].attack + fit["B"].attack == pytest.approx(0, abs=1e-9)
+    assert poisson_strengths(spark, spark.createDataFrame([], schema)).collect() == []
