@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.dependencies import column_rules
 from touchline.operators.similar import split_teams
 from touchline.operators.tables import Lakehouse
 from touchline.plans import forecasts as C
@@ -221,6 +222,10 @@ def massey_ratings(spark: SparkSession, source_dir: str, lakehouse: Lakehouse |
     return N.massey_ratings(Layers(spark, source_dir, lakehouse).silver_matches)
 
 
+def massey_ratings_by_period(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    return N.massey_ratings_by_period(Layers(spark, source_dir, lakehouse).silver_matches)
+
+
 def goal_rate_model(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     return N.goal_rate_model(Layers(spark, source_dir, lakehouse).silver_matches)
 
@@ -276,3 +281,16 @@ def trace_statistics_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     b = layers.bronze
     return R.statistics_errors(layers.silver_matches, M.build_match_master(b.result_reports, layers.name_map, b.shootouts, b.former_names))
+
+
+def match_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every real match with its goals in order and the running score."""
+    layers = Layers(spark, source_dir)
+    b = layers.bronze
+    return M.build_match_sheets(M.build_match_master(b.result_reports, layers.name_map, b.shootouts, b.former_names), layers.silver_goals)
+
+
+def discover_column_rules(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    """Columns of the clean matches that determine others, as candidates for quality rules."""
+    told = ["date", "home_team", "away_team", "home_score", "away_score", "tournament_clean", "city", "country", "neutral"]
+    return column_rules(Layers(spark, source_dir, lakehouse).silver_matches, told)

@@ -155,6 +155,13 @@ MATCH_MASTER = spec(
     "Every real match once, with its latest reported score, keyed by match_id.",
     MATCH_COLUMNS,
 )
+SCORE_HISTORY = spec(
+    "silver", "match_score_history", ("valid_from",),
+    "Every score that a match was reported with and the reports between which it held.",
+    [("date", "date", "Match date."), ("home_team", "string", "Home team, current name."), ("away_team", "string", "Away team, current name."),
+     ("home_score", "int", None), ("away_score", "int", None), ("valid_from", "bigint", "First report with this score."),
+     ("valid_to", "bigint", "First report with the next score; NULL for the score that holds."), ("reports", "bigint", "Reports with this score in the period.")],
+)
 SILVER_GOALS = spec(
     "silver", "silver_goalscorers", ("goal_id",),
     "Clean goal events from 1930 onwards with canonical current team names, keyed by goal_id.",
