@@ -8,9 +8,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from sql_checks import assert_same_as_sql
+from touchline.operators import tables
+from touchline.operators.tables import Lakehouse
 from touchline.plans import silver
 from touchline.plans.layers import Layers
 from touchline.plans.reports import rolling_form
+from touchline.schemas import NAME_MAP, SILVER_MATCHES
 from touchline.streaming import jobs as stream_jobs
 
 
@@ -24,20 +27,35 @@ def _plan(df):
 
 
 def test_stream_restart_over_split_arrivals(spark, small_dir):
-    """Rows landing in two files, ingested by two runs sharing one checkpoint, equal the batch
-    build; a further run with nothing new changes nothing."""
+    """Rows landing in two files, ingested by two runs into one lakehouse, equal the batch
+    build; a further run with nothing new changes nothing, nor does a batch that is repeated."""
     landing = tempfile.mkdtemp(prefix="landing-")
-    root = tempfile.mkdtemp(prefix="stream-root-")
+    lake = Lakehouse.for_run(spark, "stream-test")
     raw = spark.read.parquet(f"{small_dir}/results.parquet").withColumn("__h", F.xxhash64("date", "home_team"))
     first, second = raw.where(F.col("__h") % 2 == 0).drop("__h"), raw.where(F.col("__h") % 2 != 0).drop("__h")
     land(first, os.path.join(landing, "results-0001.parquet"))
-    n1 = stream_jobs.stream_ingest_matches(spark, landing, root=root, reference_dir=small_dir).count()
+    n1 = stream_jobs.stream_ingest_matches(spark, landing, lake, reference_dir=small_dir).count()
     land(second, os.path.join(landing, "results-0002.parquet"))
-    both = stream_jobs.stream_ingest_matches(spark, landing, root=root, reference_dir=small_dir)
+    stream_jobs.stream_ingest_matches(spark, landing, lake, reference_dir=small_dir)
+    both = lake.read(SILVER_MATCHES)
     assert 0 < n1 < both.count()
     assert_same_as_sql(both.select(*silver.MATCH_COLUMNS), small_dir, "SELECT * FROM silver_matches")
-    again = stream_jobs.stream_ingest_matches(spark, landing, root=root, reference_dir=small_dir)
+    again = stream_jobs.stream_ingest_matches(spark, landing, lake, reference_dir=small_dir)
     assert again.count() == both.count()
+    assert not lake.append(SILVER_MATCHES, both, lake.source_state(SILVER_MATCHES)) and lake.read(SILVER_MATCHES).count() == both.count()
+
+
+def test_batches_can_be_added_deleted_from_and_changed(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_BATCHES", 2)
+    lake, spec = Lakehouse.for_run(spark, "batches"), NAME_MAP
+    rows = lambda *names: spark.createDataFrame([(n, n.upper()) for n in names], "raw_name string, canonical_name string")
+    held = lambda: sorted(r.raw_name for r in lake.read(spec).collect())
+    for number, names in enumerate(["ab", "c", "d", "e"]):
+        assert lake.append(spec, rows(*names), number)
+    assert held() == list("abcde") and lake.append(spec, rows("x").limit(0), 4)
+    assert lake.delete_where(spec, F.col("raw_name") == "b") == 1 and not lake.append(spec, rows("e"), 3)
+    lake.change(spec, rows("f"), gone=rows("a").select(*spec.keys), source=4)
+    assert lake.append(spec, rows("g"), 5) and held() == list("cdefg")
 
 
 def test_rename_join_is_hashed_not_nested_loop(spark, small_dir):

@@ -15,6 +15,8 @@ A table kept in parts (:meth:`Lakehouse.keep_in_parts`) places every row by the
 Its next state takes over the folders of all parts that a change does not touch
 (:meth:`Lakehouse.change`), so changing a few keys rewrites only the parts that hold them.
 
+A table that only grows (:meth:`Lakehouse.append`) keeps each batch as a part of its own.
+
 A derived table may remember the state of its source that it was worked out from. What changed
 since (:meth:`Lakehouse.changes_between`) is read from the parts that the two states don't share.
 """
@@ -33,6 +35,8 @@ from touchline.schemas import TableSpec
 from touchline.session import checkpoint_root, run_folder, run_prefix
 
 PART = "_part"
+#: In place of a number of parts: every appended batch is one. So many are kept before they are written together.
+BY_BATCH, MOST_BATCHES = -1, 400
 
 
 @dataclass
@@ -156,12 +160,12 @@ class Lakehouse:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
-    def _write(self, spec: TableSpec, df: DataFrame, by_part: bool = False) -> str:
+    def _write(self, spec: TableSpec, df: DataFrame, by_part: bool = False, gather: bool = True) -> str:
         """Write rows to a folder of their own; what a failed write leaves is removed."""
         folder = f"{self.location(spec)}/{uuid.uuid4().hex[:12]}"
         self._written.add(folder)
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields], *([PART] if by_part else []))
-        if by_part:
+        if by_part and gather:
             rows = rows.repartition(PART).sortWithinPartitions(PART, *spec.keys)
         try:
             (rows.write.partitionBy(PART) if by_part else rows.write).parquet(folder)
@@ -216,7 +220,8 @@ class Lakehouse:
             return deleted
         touched = {r[PART]: r["count"] for r in rows.where(hit).groupBy(PART).count().collect()}
         if touched:
-            self._rewrite_parts(spec, state, rows.where(F.col(PART).isin(*touched) & ~hit), set(touched))
+            batch = self.source_state(spec) if parts == BY_BATCH else None
+            self._rewrite_parts(spec, state, rows.where(F.col(PART).isin(*touched) & ~hit), set(touched), batch)
         return sum(touched.values())
 
     # --- Tables kept in parts ---------------------------------------------
@@ -239,10 +244,29 @@ class Lakehouse:
         folder = self._write(spec, self._placed(spec, df, parts), by_part=True)
         self._show(spec, {folder: self._held(spec, folder)}, parts, source)
 
+    def append(self, spec: TableSpec, rows: DataFrame, batch: int) -> bool:
+        """Add a numbered batch of rows, and write nothing else; False if it, or a later one, was added before.
+
+        Batches come in order, so a batch repeated after a failure adds nothing.
+        """
+        self.ensure_table(spec)
+        added = self.source_state(spec)
+        if added is not None and batch <= added:
+            return False
+        state = self.current_state(spec)
+        growing = int(self._property(self.qualified(spec, state), "parts")) == BY_BATCH
+        folders = self._folders(spec, state) if growing else {}
+        number = 1 + max((p for own in folders.values() for p in own), default=-1)
+        if not growing or len(folders) >= MOST_BATCHES:
+            rows, folders = self.read(spec, state).unionByName(rows.select(*spec.columns)), {}
+        folder = self._write(spec, rows.withColumn(PART, F.lit(number)), by_part=True, gather=False)
+        self._show(spec, folders | {folder: held for held in [self._held(spec, folder)] if held}, BY_BATCH, batch)
+        return True
+
     def change(self, spec: TableSpec, rows: DataFrame | None = None, gone: DataFrame | None = None, source: int | None = None) -> list[int]:
         """Bring a table up to date: ``rows`` replace those with their keys, keys in ``gone`` go.
 
-        A table that isn't kept in parts counts as one part.
+        A table that isn't kept in parts by key counts as one part.
 
         Only parts in which some row really changes are written; returns their numbers. Where
         nothing does, as in a repeated update, the state stays. Keys compare with NULL equal to
@@ -250,7 +274,7 @@ class Lakehouse:
         """
         checkpoint_root(self.spark)
         state, keys = self.current_state(spec), list(spec.keys)
-        parts = int(self._property(self.qualified(spec, state), "parts"))
+        parts = max(0, int(self._property(self.qualified(spec, state), "parts")))
         stored = self.spark.table(self.qualified(spec, state))
         if not parts:
             stored = stored.withColumn(PART, F.lit(0))
@@ -265,7 +289,11 @@ class Lakehouse:
             mine = lambda df: df.where(F.col(PART).isin(*touched))
             old, replaced = mine(stored), mine(named)
             kept = old.join(replaced, same_key(old, replaced), "left_anti")
-            self._rewrite_parts(spec, state, kept.unionByName(mine(given)), touched, source)
+            changed = kept.unionByName(mine(given))
+            if parts:
+                self._rewrite_parts(spec, state, changed, touched, source)
+            else:
+                self._show(spec, {self._write(spec, changed): None}, source=source)
         elif source is not None:
             self.spark.sql(f"ALTER TABLE {self.qualified(spec, state)} SET TBLPROPERTIES ('source' = '{source}')")
         return sorted(touched)
@@ -273,9 +301,6 @@ class Lakehouse:
     def _rewrite_parts(self, spec: TableSpec, state: int, rows: DataFrame, touched: set[int], source: int | None = None) -> None:
         """The next state: these rows for the touched parts, and the other parts' folders as they are."""
         parts = int(self._property(self.qualified(spec, state), "parts"))
-        if not parts:
-            self._show(spec, {self._write(spec, rows): None}, source=source)
-            return
         folder = self._write(spec, rows, by_part=True)
         folders = {f: [p for p in own if p not in touched] for f, own in self._folders(spec, state).items()} | {folder: self._held(spec, folder)}
         self._show(spec, {f: own for f, own in folders.items() if own}, parts, source)

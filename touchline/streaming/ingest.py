@@ -5,8 +5,10 @@ default). Reference data (the name map, shootouts, renames) is static and
 joined stream-to-static. Each query keeps its progress and state in a
 checkpoint folder, so a stopped query resumes after the last committed batch:
 
-* clean tables go to Spark's file sink, whose commit log makes each batch
-  land exactly once;
+* clean rows are merged into the warehouse's Silver tables, which remember the
+  last batch they took, so that a batch repeated after a failure adds nothing;
+* rejected and accepted raw rows go to Spark's file sink, whose commit log makes
+  each batch land exactly once;
 * repeats are removed with streaming deduplication (``dropDuplicates``),
   whose keys live in the state store, so a repeat is dropped whatever its
   arrival time; on a cluster the RocksDB state store keeps that state off
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.stats import played_side_rows
+from touchline.operators.tables import Lakehouse
 from touchline.functions.expressions import count_where
 from touchline.plans.profiling import accepted, quarantined, row_flags, tag_reasons
 from touchline.plans.silver import (
@@ -37,6 +40,7 @@ from touchline.plans.silver import (
     matches_from_parsed,
     type_match_rows,
 )
+from touchline.schemas import TableSpec
 from touchline.sources.bronze import BRONZE_SCHEMAS, validate_schema
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -65,9 +69,10 @@ class Reference:
 
 
 def clean_match_stream(raw: DataFrame, ref: Reference) -> DataFrame:
-    """Arriving raw results cleaned exactly as the batch build, repeats dropped by state."""
-    mapped = canonical_results(raw, ref.name_map).dropDuplicates(RAW_RESULT_COLUMNS)
-    parsed = type_match_rows(keep_from_year(mapped))
+    """Arriving raw results cleaned exactly as the batch build, repeats dropped by state: a digest for each row kept."""
+    mapped = keep_from_year(canonical_results(raw, ref.name_map))
+    same = F.unhex(F.sha2(F.to_json(F.struct(*RAW_RESULT_COLUMNS)), 256))
+    parsed = type_match_rows(mapped.withColumn("__same", same).dropDuplicates(["__same"]).drop("__same"))
     return matches_from_parsed(parsed, ref.name_map, ref.shootouts, ref.former_names)
 
 
@@ -88,6 +93,16 @@ def to_files(df: DataFrame, path: str, checkpoint: str, available_now: bool = Tr
     return w.start(path)
 
 
+def to_lakehouse(df: DataFrame, lake: Lakehouse, spec: TableSpec, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Add every batch to a stored table, once."""
+    def write(batch: DataFrame, number: int) -> None:
+        lake.append(spec, batch, number)
+
+    w = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start()
+
+
 def to_table_snapshot(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Complete-mode aggregate, rewritten in full at every batch (idempotent on replay)."""
     def write(batch: DataFrame, _epoch: int) -> None:
