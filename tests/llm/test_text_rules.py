@@ -1,8 +1,12 @@
 """Quality counts, credentials and licences against plain Python."""
 
+import random
 import re
+import string
 from collections import Counter
 
+import pytest
+
 from touchline.llm import language, licenses, quality, secrets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -59,8 +63,6 @@ def test_known_credentials(documents):
 
 def test_inferred_formats_tell_unseen_credentials():
     """Keys and words are made up: letters, digits and dashes in a fixed form against compound words."""
-    import random
-
     draw = random.Random(1)
     key = lambda: "k-" + "".join(draw.choices("ABCDEFGH", k=10)) + "-" + "".join(draw.choices("0123456789", k=12))
     word = lambda: "".join(draw.choices(["then", "ing", "ation", "ou", "er", "and"], k=8))
@@ -118,3 +120,14 @@ def test_signs_in_prose_and_lines_without_spaces_stay():
 
 def test_numerals_are_no_letters():
     assert not any(map(language.has_letter, ("½", "² ①", "12 !?", "", "_"))) and all(map(language.has_letter, ("1a", "é", "日本")))
+
+
+@pytest.mark.parametrize("unknown", [0, 40, 200])
+def test_credentials_among_the_ordinary_strings_do_not_hide_their_format(unknown):
+    """Strings are made up: random letters and digits for credentials, joined syllables for ordinary ones."""
+    draw = random.Random(unknown)
+    token = lambda: "".join(draw.choice(string.ascii_letters + string.digits) for _ in range(32))
+    path = lambda: "".join(draw.choice(["con", "ter", "na", "tion", "vi", "der", "ser", "path", "-", "/", "ment"]) for _ in range(10))
+    model = secrets.learn([token() for _ in range(400)], [path() for _ in range(400 - unknown)] + [token() for _ in range(unknown)])
+    assert sum(model.score(token()) >= secrets.LEAST_SCORE for _ in range(200)) > 190
+    assert sum(model.score(path()) >= secrets.LEAST_SCORE for _ in range(200)) < 4

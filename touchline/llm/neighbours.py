@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 #: Vectors that centroids are learnt from, and of these for each centroid.
 SAMPLE, PER_CENTROID = 20_000, 40
 #: Lists a vector may be in, and how much farther than the nearest their centroids may be.
-COPIES, COPY_RATIO = 4, 1.1
-#: Lists a query visits at most, and how much farther their centroids may be.
-VISITS, VISIT_RATIO = 224, 1.6
+COPIES, COPY_RATIO = 2, 1.1
+#: Lists a query visits at most, and how much farther their centroids may be. Of 50,000 vectors in clusters
+#: a query is compared with 1 %; where all directions are alike, so are the distances, and it takes 61 % for a recall of 0.96.
+VISITS, VISIT_RATIO = 160, 1.6
 #: Neighbours of a centroid in the graph, and centroids kept while walking it.
 DEGREE, BEAM = 16, 64
 #: Vectors of a list, and queries to it, that one task compares.
-PART_VECTORS, PART_QUERIES = 20_000, 2_000
+PART_VECTORS, PART_QUERIES = 20_000, 20_000
 
 
 @dataclass(frozen=True)
@@ -161,16 +162,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
         if held.empty or wanted.empty:
             return pd.DataFrame({"question": [], "id": [], "score": []})
         points, ids = np.stack(held["vector"]), held["id"].to_numpy()
-        out = []
-        for question, v in zip(wanted["id"], wanted["vector"]):
+        found, scores = [], []
+        for v in wanted["vector"]:
             apart = points - v
             distance = np.sqrt(np.einsum("ij,ij->i", apart, apart))
             best = np.lexsort((ids, distance))[: k + 1] if len(ids) <= 4 * k else None
             if best is None:
                 close = np.flatnonzero(distance <= np.partition(distance, k)[k])
                 best = close[np.lexsort((ids[close], distance[close]))[: k + 1]]
-            out.append(pd.DataFrame({"question": question, "id": ids[best], "score": distance[best]}))
-        return pd.concat(out)
+            found.append(ids[best])
+            scores.append(distance[best])
+        questions = np.repeat(wanted["id"].to_numpy(), [len(x) for x in found])
+        return pd.DataFrame({"question": questions, "id": np.concatenate(found), "score": np.concatenate(scores)})
 
     schema = "id long, vector array<double>, list long"
     placed = kept.mapInArrow(lists(COPIES, COPY_RATIO), schema).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))

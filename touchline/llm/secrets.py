@@ -1,7 +1,9 @@
 """Credential search: known patterns, and formats inferred from labelled credentials.
 
-The known patterns find assignments, access keys and long hexadecimal runs. What they find,
-and the long ordinary strings around it, are labelled examples for the second search: a
+The known patterns find assignments, access keys and long hexadecimal runs. What they find
+are labelled examples for the second search. The other long strings are ordinary ones for the
+most part, but may hold credentials that no pattern knows; those that look like one are set
+aside, and the rest is learnt from again. Of each kind of example a
 prefix tree of each kind of example is folded into a probabilistic automaton by merging
 states whose continuations do not differ significantly. Every long string of every text is
 then scored by how much better the automaton of credentials explains it than the other.
@@ -18,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct labelled strings of each kind that automata are inferred from.
-LABELLED_STRINGS = 400
+#: Distinct labelled strings of each kind that automata are inferred from, and how many letters of each at most.
+LABELLED_STRINGS, LEARNT_LETTERS = 400, 200
 #: Shortest string that is scored.
 SHORTEST = 20
 #: Significance of the test that keeps two states apart.
@@ -140,6 +142,20 @@ class FormatModel:
         return (self.secret.log_likelihood(text) - self.ordinary.log_likelihood(text)) / len(text)
 
 
+def learn(secrets: list[str], others: list[str]) -> FormatModel:
+    """Automata of credentials and of the other strings without those that look like credentials.
+
+    Strings likelier as a credential are set aside until none is left among the others.
+    """
+    secret = infer(secrets) if secrets else None
+    while True:
+        model = FormatModel(secret, infer(others) if others else None)
+        plain = [x for x in others if model.score(x) <= 0]
+        if len(plain) == len(others) or not plain:
+            return model
+        others = plain
+
+
 def _long_words(text: str) -> Iterator[tuple[int, str]]:
     at = 0
     for word in text.split():
@@ -174,10 +190,11 @@ def _overlaps(spans: list[tuple[int, int, int]], start: int, end: int) -> bool:
     return any(a < end and start < b for a, _, b in spans)
 
 
-def fit(documents: DataFrame, text: str = "text", labelled_strings: int = LABELLED_STRINGS) -> FormatModel:
+def fit(documents: DataFrame, text: str = "text", labelled_strings: int = LABELLED_STRINGS, learnt_letters: int = LEARNT_LETTERS) -> FormatModel:
     """Infer the formats from what the known patterns find in these documents.
 
-    Of all distinct strings of each label, the ``labelled_strings`` smallest by hash are used.
+    Of all distinct strings of each label, the ``labelled_strings`` smallest by hash are used, and
+    of each its first ``learnt_letters``. Every string is scored whole.
     """
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,11 +211,11 @@ def fit(documents: DataFrame, text: str = "text", labelled_strings: int = LABELL
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(secret, pa.bool_())], ["value", "secret"])
 
     labelled = documents.select(text).mapInArrow(label, "value string, secret boolean").distinct().checkpoint()
-    automata = []
+    examples = []
     for secret in (True, False):
         chosen = labelled.where(F.col("secret") == secret).orderBy(F.xxhash64("value"), "value").limit(labelled_strings).collect()
-        automata.append(infer(r["value"][:200] for r in chosen) if chosen else None)
-    return FormatModel(*automata)
+        examples.append([r["value"][:learnt_letters] for r in chosen])
+    return learn(*examples)
 
 
 def find_spans(text: str, model: FormatModel) -> list[tuple[int, int, int]]:
