@@ -12,7 +12,7 @@ from touchline.operators import tables
 from touchline.operators.tables import Lakehouse
 from touchline.plans import silver
 from touchline.plans.layers import Layers
-from touchline.plans.reports import rolling_form
+from touchline.plans.reports import comebacks, rolling_form
 from touchline.schemas import NAME_MAP, SILVER_MATCHES
 from touchline.streaming import jobs as stream_jobs
 
@@ -104,3 +104,17 @@ def test_validation_stream_restart_splits_every_row_once(spark, small_dir):
     assert_same_as_sql(bad, small_dir, QUARANTINE_BAD_RESULTS_SQL)
     good = spark.read.parquet(f"{root}/results_accepted")
     assert bad.count() + good.count() == raw.count()
+
+
+def test_goals_and_matches_meet_in_one_shuffle_each(spark, small_dir):
+    """Names reach every task whatever the limit for broadcasts, and goals are read once."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        layers = Layers(spark, small_dir)
+        plan = _plan(comebacks(layers.silver_matches, layers.silver_goals))
+        names = [line for line in plan.splitlines() if "__raw_" in line and "Join" in line]
+        assert names and all("BroadcastHashJoin" in line for line in names)
+        assert sum("FileScan" in line and "scorer" in line for line in plan.splitlines()) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
