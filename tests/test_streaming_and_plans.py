@@ -12,6 +12,7 @@ from touchline.operators import tables
 from touchline.operators.tables import Lakehouse
 from touchline.plans import silver
 from touchline.plans.layers import Layers
+from touchline.operators.sequences import rolling_rate
 from touchline.plans.reports import comebacks, rolling_form
 from touchline.schemas import NAME_MAP, SILVER_MATCHES
 from touchline.streaming import jobs as stream_jobs
@@ -118,3 +119,14 @@ def test_goals_and_matches_meet_in_one_shuffle_each(spark, small_dir):
         assert sum("FileScan" in line and "scorer" in line for line in plan.splitlines()) == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_rolling_form_stores_nothing_and_looks_back_over_years(spark):
+    """Two matches a year: ten matches reach back over five years; made-up results alternate between wins and losses."""
+    rows = [("A", f"m{y}{k}", f"{y}-0{k}-01", "home", 0, "W" if k == 1 else "L") for y in range(1990, 2000) for k in (1, 2)]
+    sides = spark.createDataFrame(rows, "team string, match_id string, date string, side string, side_order int, result string")
+    form = rolling_rate(sides.withColumn("date", F.to_date("date")))
+    assert "cum_wins" not in _plan(form)  # no stored running totals
+    found = [r["form10"] for r in form.orderBy("date").collect()]
+    won = [r[5] == "W" for r in rows]
+    assert found == [sum(won[max(0, i - 9) : i + 1]) / min(i + 1, 10) for i in range(len(won))]

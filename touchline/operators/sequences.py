@@ -1,18 +1,18 @@
 """Per-team sequences: runs, streaks and rolling windows without a per-team sort.
 
 A team's side rows are ordered by (date, match_id, side). Identical repeated
-rows are interchangeable, so they are first collapsed into blocks with a
-multiplicity. Positions are then computed in two levels:
-
-* inside one (team, date): a window over that day's blocks only;
-* across days: a window over the team's per-day totals, at most one row per
-  calendar day however large the data.
-
-A block's position is the sum of the two. Runs come from the classic
-"position minus count of matching rows before" island key, aggregated with
-ordinary group-bys; rolling windows look up the row ten places back with an
-equi-join on (team, position). No step sorts a whole team in one task, so a
-team holding a large share of all rows does not create a straggler.
+rows are interchangeable. The rows are shuffled once, by team and year, and
+everything is computed in two levels:
+
+* inside one (team, year): windows over that year's rows only;
+* across years: a window over one row per year, however large the data.
+
+A row's position is the sum of its position in the year and the rows of
+earlier years. Runs come from the classic "position minus count of matching
+rows before" island key, aggregated with ordinary group-bys; a rolling window
+that reaches beyond the year takes the rest from the last results of earlier
+years. No step sorts a whole team in one task, so a team holding a large share
+of all rows does not create a straggler.
 """
 
 from __future__ import annotations
@@ -21,44 +21,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import DRAW, WIN
-from touchline.session import checkpoint_root
 
 ORDER = ["match_id", "side_order"]
 
 
-def blocks(sides: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def by_year(sides: DataFrame) -> DataFrame:
+    """Side rows with a team and a date, dealt out by team and ``__year``."""
+    dated = sides.select("team", F.year("date").alias("__year"), "date", *ORDER, "result")
+    return dated.where(F.col("team").isNotNull() & F.col("__year").isNotNull()).repartition("team", "__year")
+
+
+def blocks(sides: DataFrame) -> DataFrame:
     """Distinct (team, date, match_id, side_order) with multiplicity ``m`` and the result."""
-    extra = extra or []
-    return sides.groupBy("team", "date", *ORDER).agg(
-        F.count(F.lit(1)).alias("m"), F.first("result").alias("result"), *[F.first(c).alias(c) for c in extra]
+    return by_year(sides).groupBy("team", "__year", "date", *ORDER).agg(
+        F.count(F.lit(1)).alias("m"), F.first("result").alias("result")
     )
 
 
 def prefix_before(b: DataFrame, weights: dict[str, Column]) -> DataFrame:
     """For each block, ``{name}_before`` = sum of the weight over the team's earlier blocks.
 
-    Both levels start from one window partitioned by (team, date): it gives
-    the within-day prefix and the day total. The per-team window then runs
-    over one row per (team, date), and joins back on (team, date). Because
-    the day totals are derived from the same windowed rows, the two branches
-    share one shuffle and the upstream plan runs once.
+    The year's windows give the prefix within the year; the per-team window
+    runs over one row per year, and joins back on (team, year). Both branches
+    read the same shuffled rows.
     """
-    w_in = Window.partitionBy("team", "date").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy("team", "date")
-    inner = b.select(
-        "*",
-        *[F.coalesce(F.sum(e).over(w_in), F.lit(0)).alias(f"__in_{n}") for n, e in weights.items()],
-        *[F.sum(e).over(w_all).alias(f"__day_{n}") for n, e in weights.items()],
-    )
-    days = inner.groupBy("team", "date").agg(*[F.first(f"__day_{n}").alias(f"__day_{n}") for n in weights])
-    w_day = Window.partitionBy("team").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(
-        "team", "date",
-        *[F.coalesce(F.sum(f"__day_{n}").over(w_day), F.lit(0)).alias(f"__dayb_{n}") for n in weights],
+    w_in = Window.partitionBy("team", "__year").orderBy("date", *ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    inner = b.select("*", *[F.coalesce(F.sum(e).over(w_in), F.lit(0)).alias(f"__in_{n}") for n, e in weights.items()])
+    years = b.groupBy("team", "__year").agg(*[F.sum(e).alias(f"__year_{n}") for n, e in weights.items()])
+    w_year = Window.partitionBy("team").orderBy("__year").rowsBetween(Window.unboundedPreceding, -1)
+    years = years.select(
+        "team", "__year",
+        *[F.coalesce(F.sum(f"__year_{n}").over(w_year), F.lit(0)).alias(f"__earlier_{n}") for n in weights],
     )
-    out = inner.join(days, ["team", "date"])
+    out = inner.join(years, ["team", "__year"])
     return out.select(
-        *b.columns, *[(F.col(f"__in_{n}") + F.col(f"__dayb_{n}")).cast("long").alias(f"{n}_before") for n in weights]
+        *b.columns, *[(F.col(f"__in_{n}") + F.col(f"__earlier_{n}")).cast("long").alias(f"{n}_before") for n in weights]
     )
 
 
@@ -125,23 +122,21 @@ def current_streak(sides: DataFrame) -> DataFrame:
 
 def rolling_rate(sides: DataFrame, window: int = 10) -> DataFrame:
     """Per side row (repeats included): wins among it and up to ``window - 1`` rows before, over rows taken."""
-    b = prefix_before(blocks(sides, ["side"]), _weights({"wins": F.col("result") == WIN}))
-    copies = b.select(
-        "team", "match_id", "date", "side", "result", "rows_before", "wins_before",
-        F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("__k"),
-    )
-    is_win = (F.col("result") == WIN).cast("long")
-    rows = copies.select(
-        "team", "match_id", "date", "side", "result",
-        (F.col("rows_before") + F.col("__k") + 1).alias("pos"),
-        (F.col("wins_before") + (F.col("__k") + 1) * is_win).alias("cum_wins"),
-    )
-    # Both sides of the look-back join read these rows: materialise them once
-    # in the shared checkpoint folder instead of recomputing the chain twice.
-    checkpoint_root(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
-    back = rows.select("team", (F.col("pos") + window).alias("pos"), F.col("cum_wins").alias("__cum_back"))
-    j = rows.join(back, ["team", "pos"], "left")
-    taken = F.least(F.col("pos"), F.lit(window))
-    form = (F.col("cum_wins") - F.coalesce(F.col("__cum_back"), F.lit(0))).cast("double") / taken
-    return j.select("team", "match_id", "date", "side", "result", form.alias(f"form{window}"))
+    rows, own = by_year(sides), Window.partitionBy("team", "__year")
+    won = (F.col("result") == WIN).cast("int")
+    # Each year's last results, latest first; those of the last years before hold the team's latest.
+    backwards = own.orderBy(*[F.col(c).desc() for c in ("date", *ORDER)])
+    last = rows.select("team", "__year", "date", *ORDER, "result", F.row_number().over(backwards).alias("__n")).where(F.col("__n") < window)
+    ends = last.groupBy("team", "__year").agg(F.sort_array(F.collect_list(F.struct("__n", won.alias("won")))).alias("ends"))
+    earlier = Window.partitionBy("team").orderBy("__year").rowsBetween(1 - window, -1)
+    carried = ends.select("team", "__year", F.slice(F.flatten(F.reverse(F.collect_list("ends.won").over(earlier))), 1, window - 1).alias("carried"))
+    forwards = own.orderBy("date", *ORDER)
+    placed = rows.select(
+        "team", "__year", "match_id", "date", "side_order", "result",
+        F.row_number().over(forwards).alias("__place"), F.sum(won).over(forwards.rowsBetween(1 - window, 0)).alias("__won"))
+    j = placed.join(carried, ["team", "__year"])
+    before = F.slice("carried", 1, F.greatest(F.lit(window) - F.col("__place"), F.lit(0)))
+    wins = F.col("__won") + F.aggregate(before, F.lit(0), lambda a, x: a + x)
+    taken = F.least(F.col("__place"), F.lit(window)) + F.size(before)
+    side = F.when(F.col("side_order") == 0, "home").otherwise("away").alias("side")
+    return j.select("team", "match_id", "date", side, "result", (wins.cast("double") / taken).alias(f"form{window}"))
