@@ -14,7 +14,7 @@ from touchline.plans import silver
 from touchline.plans.layers import Layers
 from touchline.operators.sequences import rolling_rate
 from touchline.plans.reports import comebacks, rolling_form
-from touchline.schemas import NAME_MAP, SILVER_MATCHES
+from touchline.schemas import NAME_MAP, SILVER_GOALS, SILVER_MATCHES
 from touchline.streaming import jobs as stream_jobs
 
 
@@ -130,3 +130,15 @@ def test_rolling_form_stores_nothing_and_looks_back_over_years(spark):
     found = [r["form10"] for r in form.orderBy("date").collect()]
     won = [r[5] == "W" for r in rows]
     assert found == [sum(won[max(0, i - 9) : i + 1]) / min(i + 1, 10) for i in range(len(won))]
+
+
+def test_small_files_share_a_batch(spark, small_dir):
+    """Six files that land together are ingested in one batch."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    raw = spark.read.parquet(f"{small_dir}/goalscorers.parquet")
+    for k in range(6):
+        land(raw.where(F.pmod(F.hash("scorer"), F.lit(6)) == k), os.path.join(landing, f"goalscorers-{k}.parquet"))
+    lake = Lakehouse.for_run(spark, "batches")
+    stored = stream_jobs.stream_ingest_goals(spark, landing, lake, reference_dir=small_dir)
+    assert lake.source_state(SILVER_GOALS) == 0
+    assert_same_as_sql(stored, small_dir, "SELECT * FROM silver_goals")
