@@ -33,12 +33,16 @@ def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
     """Keep the documents whose language is one that the labelled ones are in; all, if none is labelled."""
     checkpoint_root(spark)
     model = language.fit(docs, piece_vocabulary())
-    least = language.least_likelihood(docs, model)
+    if not model.languages:
+        return docs
+    path, found = run_folder(spark, "languages"), _free(docs, "language")
+    # stored, as every text is identified once, and all labelled ones set what is asked of the others
+    docs.select(*docs.columns, language.identify("text", model).alias(found)).write.parquet(path)
+    named = spark.read.parquet(path)
+    least = language.least_likelihood(named, likelihood=f"{found}.likelihood")
     if not least:
         return docs
-    found = _free(docs, "language")
     limit = F.create_map(*[F.lit(x) for pair in least.items() for x in pair])[F.col(f"{found}.lang")]
-    named = docs.select(*docs.columns, language.identify("text", model).alias(found))
     return named.where(F.col(f"{found}.likelihood") >= limit).select(docs.columns)
 
 

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from touchline.llm import language
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -57,3 +58,10 @@ def test_stages_keep_columns_and_take_odd_rows(spark, documents):
 def test_all_stages_in_a_row(spark, small_dir):
     sequences = corpus_pipeline.run(spark, small_dir)
     assert sequences.count() > 0 and sequences.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+
+
+def test_every_labelled_text_sets_what_its_language_is_asked_for(spark):
+    """More texts than a model is learnt from; copies of one text count once. Likelihoods are made up."""
+    rows = [(f"text {i}", "en", -float(i)) for i in range(1, 5001)] + [("text 1", "en", -1.0)] * 5000 + [("other", None, -9.0)]
+    named = spark.createDataFrame(rows, "text string, lang string, likelihood double")
+    assert language.least_likelihood(named) == {"en": -2501.0 * language.FOREIGN}
