@@ -101,8 +101,20 @@ def longest_runs(sides: DataFrame) -> DataFrame:
     )
 
 
+def since_last_change(sides: DataFrame) -> DataFrame:
+    """Each team's rows from the last day on which it had another result than its latest one.
+
+    That is the second latest of the last days of each result. It is one small row a team, sent to every
+    task, so that earlier rows are never shuffled.
+    """
+    last = sides.groupBy("team", "result").agg(F.max("date").alias("__last"))
+    days = last.groupBy("team").agg(F.get(F.sort_array(F.collect_list("__last"), asc=False), F.lit(1)).alias("__since"))
+    return sides.join(F.broadcast(days), "team").where("__since IS NULL OR date >= __since").drop("__since")
+
+
 def current_streak(sides: DataFrame) -> DataFrame:
     """The run each team is on: last result and how many consecutive latest rows share it."""
+    sides = since_last_change(sides)
     per_result = {r: F.col("result") == r for r in ("W", "D", "L")}
     b = prefix_before(blocks(sides), _weights(per_result))
     same_before = F.when(F.col("result") == "W", F.col("W_before")).when(
