@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from touchline.operators.quality import packed_digest
+from touchline.functions.expressions import row_digest
+from touchline.operators.quality import RuleSet, packed_digest
 
 
 def test_digests_are_counted_as_bytes_and_all_texts_stay_apart(spark):
@@ -12,3 +13,16 @@ def test_digests_are_counted_as_bytes_and_all_texts_stay_apart(spark):
     packed = keys.select("key", packed_digest(F.col("key")).alias("packed"))
     assert packed.agg(F.count_distinct("packed")).first()[0] == 6
     assert packed.where(F.col("key") == digest).select(F.length("packed")).first()[0] == 32
+
+
+def test_digests_tell_rows_apart_also_where_values_are_missing(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", "a"), ("", "a"), (None, None), ("a", None)], "x string, y string")
+    assert rows.select(row_digest("x", "y").alias("d")).distinct().count() == 5
+
+
+def test_unique_keys_are_counted_without_shuffling_them(spark):
+    rules, keys = RuleSet(), spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "key string")
+    rules.table("t", keys).unique("t", "t", "key_unique", ["key"])
+    outcome = rules.evaluate()
+    assert [(r.metric_value, r.passed) for r in outcome.collect()] == [(2, False)]
+    assert "xxhash64" in outcome._jdf.queryExecution().executedPlan().toString()

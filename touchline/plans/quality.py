@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import DRAW, LOSS, WIN, on_or_after, parse_date
+from touchline.functions.expressions import DRAW, LOSS, WIN, on_or_after, parse_date, row_digest
 from touchline.operators.quality import WARN, RuleSet
 from touchline.plans.silver import FIRST_YEAR, RAW_RESULT_COLUMNS
 
@@ -22,7 +22,7 @@ def silver_rules(
     rs.table("m", matches).table("g", goals).table("r", roster)
     # Distinct raw rows (nine columns as stored) whose date parses to first_year or later.
     raw_kept = (
-        raw_results.select(*RAW_RESULT_COLUMNS).distinct().where(on_or_after(parse_date("date"), first_year))
+        raw_results.where(on_or_after(parse_date("date"), first_year)).select(row_digest(*RAW_RESULT_COLUMNS).alias("row")).distinct()
     )
     rs.table("raw", raw_kept)
     rs.equal_counts(sm, "row_count_matches_source_1930plus_deduped", "m", rs.rows("raw"))
