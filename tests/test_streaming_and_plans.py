@@ -13,9 +13,12 @@ from touchline.operators.tables import Lakehouse
 from touchline.plans import silver
 from touchline.plans.layers import Layers
 from touchline.operators.sequences import rolling_rate
+from touchline.operators.names import build_name_map
 from touchline.plans.reports import comebacks, rolling_form
 from touchline.schemas import NAME_MAP, SILVER_GOALS, SILVER_MATCHES
+from touchline.sources.bronze import Bronze
 from touchline.streaming import jobs as stream_jobs
+from touchline.streaming.ingest import COUNT_KEYS, use_rocksdb_state
 
 
 def land(df, path):
@@ -142,3 +145,13 @@ def test_small_files_share_a_batch(spark, small_dir):
     stored = stream_jobs.stream_ingest_goals(spark, landing, lake, reference_dir=small_dir)
     assert lake.source_state(SILVER_GOALS) == 0
     assert_same_as_sql(stored, small_dir, "SELECT * FROM silver_goals")
+
+
+def test_the_name_map_reads_each_raw_table_once(spark, small_dir):
+    b = Bronze(spark, small_dir)
+    assert _plan(build_name_map(b.results, b.goalscorers, b.shootouts)).count("FileScan parquet") == 3
+
+
+def test_streams_do_not_search_their_state_to_count_it(spark):
+    use_rocksdb_state(spark)
+    assert spark.conf.get(COUNT_KEYS) == "false"
