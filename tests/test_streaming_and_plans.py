@@ -14,7 +14,7 @@ from touchline.plans import silver
 from touchline.plans.layers import Layers
 from touchline.operators.sequences import rolling_rate
 from touchline.operators.names import build_name_map
-from touchline.plans.reports import comebacks, rolling_form
+from touchline.plans.reports import comebacks, longest_unbeaten_streak, rolling_form
 from touchline.schemas import NAME_MAP, SILVER_GOALS, SILVER_MATCHES
 from touchline.sources.bronze import Bronze
 from touchline.streaming import jobs as stream_jobs
@@ -155,3 +155,7 @@ def test_the_name_map_reads_each_raw_table_once(spark, small_dir):
 def test_streams_do_not_search_their_state_to_count_it(spark):
     use_rocksdb_state(spark)
     assert spark.conf.get(COUNT_KEYS) == "false"
+
+
+def test_runs_order_matches_by_half_as_long_keys(spark, small_dir):
+    assert "unhex" in _plan(longest_unbeaten_streak(Layers(spark, small_dir).silver_matches))

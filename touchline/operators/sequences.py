@@ -73,6 +73,9 @@ def longest_runs(sides: DataFrame) -> DataFrame:
     kind it belongs to (plus one marker row so teams without runs still
     appear), and a single group-by measures all islands.
     """
+    # Only the order of match keys counts here. They are digests in hex, which sort alike as bytes, half as long.
+    key = F.col("match_id").cast("string")
+    sides = sides.withColumn("match_id", F.when(key.rlike("^[0-9a-f]{64}\\z"), F.unhex(key)).otherwise(F.encode(key, "utf-8")))
     unbeaten = F.col("result").isin(WIN, DRAW)
     win = F.col("result") == WIN
     b = prefix_before(blocks(sides), _weights({"unbeaten": unbeaten, "win": win}))
